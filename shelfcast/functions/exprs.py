@@ -37,13 +37,15 @@ def mean_cents_half_even(sum_cents: Column, n: Column, precision: int = 10) -> C
     Works in integer arithmetic, so the result never depends on the order in
     which partitions were summed. Null when ``n`` is 0.
     """
-    q = F.floor(sum_cents / n).cast("long")
-    r = sum_cents - q * n
+    magnitude = F.abs(sum_cents)
+    r = F.pmod(magnitude, n)
+    # An exact multiple of n divided by n: the quotient is an exact integer.
+    q = ((magnitude - r) / n).cast("long")
     twice = r * 2
     bump = (F.when(twice > n, 1)
             .when((twice == n) & (F.pmod(q, F.lit(2)) == 1), 1)
             .otherwise(0))
-    rounded = q + bump
+    rounded = F.signum(sum_cents).cast("long") * (q + bump)
     return F.when(n > 0, (rounded.cast(f"decimal({precision + 8},0)") / 100).cast(f"decimal({precision},2)"))
 
 
