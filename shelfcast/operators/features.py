@@ -119,11 +119,12 @@ def with_calendar(df: DataFrame) -> DataFrame:
 
 
 def feature_matrix(base: DataFrame, product_id: str | None = None,
-                   mapping: DataFrame | None = None) -> DataFrame:
+                   mapping: DataFrame | None = None, keep_sale_id: bool = False) -> DataFrame:
     """The 13-column matrix; windows run before incomplete rows are dropped.
 
     Codes are fitted on the selected rows unless a saved ``mapping`` is given.
     Lags and rolling statistics share one shuffle and one sort per product.
+    ``keep_sale_id`` adds the row's sale id, which orders rows of one day.
     """
     rows = for_product(base, product_id)
     encoded = apply_mapping(rows, mapping) if mapping is not None else label_encode(rows)
@@ -131,8 +132,9 @@ def feature_matrix(base: DataFrame, product_id: str | None = None,
     out = full.select(
         "product_id", "date", "month", "week_of_year", "is_holiday_promo", "weather_encoded",
         F.col("price_at_sale").alias("price"), "lag_1_week", "lag_4_week", "rolling_avg_4w", "rolling_std_4w",
-        "category_encoded", F.col("qty_sold").alias("target"))
-    return out.dropna()
+        "category_encoded", F.col("qty_sold").alias("target"), "sale_id")
+    out = out.dropna(subset=MATRIX_COLUMNS)
+    return out if keep_sale_id else out.drop("sale_id")
 
 
 def chronological_split(matrix: DataFrame, train_share: float = 0.8) -> DataFrame:
