@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.session import shared_dir
+
 
 def group_offsets(counts: DataFrame, key: str | Sequence[str], count_col: str = "n",
                   num_ranges: int | None = None) -> DataFrame:
@@ -30,8 +32,13 @@ def group_offsets(counts: DataFrame, key: str | Sequence[str], count_col: str =
     spark = counts.sparkSession
     if num_ranges is None:
         num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    shared_dir(spark)
+    # The per-group table is small (one row per group). It is checkpointed
+    # once, so both branches below read the same range ids and the input is
+    # not recomputed for each of them.
     ranged = (counts.repartitionByRange(num_ranges, *keys)
-              .withColumn("_range", F.spark_partition_id()))
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint())
     before_in_range = Window.partitionBy("_range").orderBy(*keys).rowsBetween(
         Window.unboundedPreceding, -1)
     within = ranged.withColumn("_within", F.coalesce(F.sum(count_col).over(before_in_range), F.lit(0)))
