@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from shelfcast.operators import features as ops
 from shelfcast.session import new_work_dir
 from shelfcast.sources import Tables
 
+log = logging.getLogger(__name__)
+
 
 def _base(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
@@ -87,6 +90,8 @@ def feature_export(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     matrix_dir = os.path.join(out_dir, "feature_matrix")
     ops.feature_matrix(base, mapping=codes).write.mode("overwrite").parquet(matrix_dir)
     written = spark.read.parquet(matrix_dir)
+    summary = export_summary(spark, out_dir).first()
+    log.info("feature matrix written to %s: %d rows, %d columns", matrix_dir, summary.n_rows, summary.n_columns)
     return written.select(*ops.MATRIX_COLUMNS)
 
 
