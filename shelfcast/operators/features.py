@@ -25,7 +25,7 @@ ROLLING_MIN_ROWS = 7
 # Label tables are joined by broadcast while they stay below this size.
 LABELS_BROADCAST_MAX_ROWS = 100_000
 
-# Label codes of the reference data domain: weather and category in sorted order.
+# Default saved label codes: the usual weather and category labels, each coded in sorted order.
 DEFAULT_MAPPING = {
     "weather_condition": {"Cloudy": 0, "Rainy": 1, "Snowy": 2, "Sunny": 3},
     "category": {"Clothing": 0, "Electronics": 1, "Furniture": 2, "Groceries": 3, "Toys": 4},
