@@ -1,5 +1,6 @@
 """Readers with explicit schemas for the raw feed and the stored tables."""
 
+from shelfcast.sources.csv_feed import CSV_HEADERS, read_feed_csv
 from shelfcast.sources.tables import (
     FEED_COLUMNS,
     FEED_SCHEMA,
@@ -9,4 +10,5 @@ from shelfcast.sources.tables import (
     read_table,
 )
 
-__all__ = ["FEED_COLUMNS", "FEED_SCHEMA", "SCHEMAS", "Tables", "read_feed", "read_table"]
+__all__ = ["CSV_HEADERS", "FEED_COLUMNS", "FEED_SCHEMA", "SCHEMAS", "Tables", "read_feed", "read_feed_csv",
+           "read_table"]
