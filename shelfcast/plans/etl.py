@@ -33,51 +33,63 @@ def feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed line count and exact distinct products and stores, in one pass."""
     return feed_ops.ingest_profile(_feed(spark, base_dir))
 
 
 def ingest_profile_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Feed line count with HyperLogLog estimates of distinct products and stores."""
     return feed_ops.ingest_profile_approx(_feed(spark, base_dir), rsd)
 
 
 def product_dim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One product record per feed product: first category, mean price, display name."""
     return ops.product_dim(_feed(spark, base_dir))
 
 
 def daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units sold per product and day over all stores and all delivered lines."""
     return ops.daily_sales(_feed(spark, base_dir))
 
 
 def inventory_snapshot(spark: SparkSession, base_dir: str, load_time: _dt.datetime | None = None) -> DataFrame:
+    """Stock per product summed over the lines of the feed's latest date."""
     return ops.inventory_snapshot(_feed(spark, base_dir), load_time)
 
 
 def supplier_terms(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """One synthetic supplier per feed product with a repeatable lead time and minimum order."""
     feed = _feed(spark, base_dir)
     return ops.supplier_terms(ops.product_dim(feed), Tables(spark, base_dir).category_policy, seed)
 
 
 def sales_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Modal weather, promotion flag, mean prices and first season of each product-day, by sale id."""
     return ops.sales_context(_feed(spark, base_dir))
 
 
 def surrogate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dense 1-based sale ids of the feed's product-days in key order."""
     return ops.surrogate_keys(_feed(spark, base_dir))
 
 
 def feed_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current line of each store, product and day: repeats collapse, corrections win."""
     return feed_ops.feed_dedupe(_feed(spark, base_dir, all_columns=True))
 
 
 def product_stock_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock per product summed over each store's latest reported level."""
     return feed_ops.product_stock_latest(_feed(spark, base_dir))
 
 
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per business day: lines, lines more than a day late and the worst delay."""
     return feed_ops.late_arrival_report(_feed(spark, base_dir))
 
 
 def feed_forecast_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MAPE and bias of the feed's own demand forecast, per product."""
     return feed_ops.feed_forecast_error(_feed(spark, base_dir, all_columns=True))
 
 
@@ -99,10 +111,12 @@ def feed_validation(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def constraint_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violations per table and rule: keys, references, not-null and lengths."""
     t = Tables(spark, base_dir)
     return quality.constraint_check({name: getattr(t, name) for name in STORED_TABLES})
 
 
 def table_counts(spark: SparkSession, base_dir: str, tables: list[str] | None = None) -> DataFrame:
+    """Row count of each stored inventory table."""
     t = Tables(spark, base_dir)
     return quality.table_counts({name: getattr(t, name) for name in (tables or STORED_TABLES)})

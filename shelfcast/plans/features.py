@@ -21,44 +21,53 @@ def _base(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_base(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily sales joined to their context and product category."""
     return _base(spark, base_dir)
 
 
 def encoder_mapping(spark: SparkSession, base_dir: str, product_id: str | None = None) -> DataFrame:
+    """Sorted 0-based codes of weather and category labels ('unknown' for null)."""
     return ops.encoder_mapping(ops.for_product(_base(spark, base_dir), product_id))
 
 
 def label_encode(spark: SparkSession, base_dir: str, product_id: str | None = None) -> DataFrame:
+    """Feature base rows with weather and category codes fitted on the same rows."""
     encoded = ops.label_encode(ops.for_product(_base(spark, base_dir), product_id))
     return encoded.select("sale_id", "product_id", "date", "qty_sold", "weather_encoded", "category_encoded")
 
 
 def label_encode_saved(spark: SparkSession, base_dir: str,
                        mapping: dict[str, dict[str, int]] | None = None) -> DataFrame:
+    """Weather and category codes from a saved mapping; unseen labels get null."""
     table = ops.mapping_frame(spark, mapping or ops.DEFAULT_MAPPING)
     return ops.apply_mapping(_base(spark, base_dir), table).select("sale_id", "weather_encoded", "category_encoded")
 
 
 def lag_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units sold 7 and 28 rows earlier in each product's series."""
     return ops.with_lags(_base(spark, base_dir)).select(
         "sale_id", "product_id", "date", "qty_sold", "lag_1_week", "lag_4_week")
 
 
 def rolling_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and sample std of the 28 previous rows (needing 7), current row excluded."""
     return ops.with_rolling(_base(spark, base_dir)).select(
         "sale_id", "product_id", "date", "rolling_avg_4w", "rolling_std_4w")
 
 
 def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar month and ISO week of every sales row."""
     demand = Tables(spark, base_dir).daily_demand
     return ops.with_calendar(demand).select("sale_id", "date", "month", "week_of_year")
 
 
 def feature_matrix(spark: SparkSession, base_dir: str, product_id: str | None = None) -> DataFrame:
+    """The 13-column demand feature matrix with incomplete rows dropped."""
     return ops.feature_matrix(_base(spark, base_dir), product_id)
 
 
 def chronological_split(spark: SparkSession, base_dir: str, train_share: float = 0.8) -> DataFrame:
+    """The feature matrix with the earliest train_share of dates marked 'train'."""
     return ops.chronological_split(ops.feature_matrix(_base(spark, base_dir)), train_share)
 
 
