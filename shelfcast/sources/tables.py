@@ -87,9 +87,21 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read stored table ``name`` from ``base_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Read stored table ``name`` with its declared schema.
+
+    Parquet files ``<base_dir>/<name>.parquet`` by default. Any other file
+    source (``orc``, ``json``, ``csv``, ...) reads ``<base_dir>/<name>.<fmt>``
+    with ``options``; ``jdbc`` reads table ``name`` from the database at
+    ``options['url']`` and ignores ``base_dir``.
+    """
+    if fmt == "parquet" and not options:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    if fmt == "jdbc":
+        loaded = spark.read.format("jdbc").options(dbtable=name, **options).load()
+        return loaded.select(*[loaded[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+    path = os.path.join(base_dir, f"{name}.{fmt}")
+    return spark.read.format(fmt).schema(SCHEMAS[name]).options(**options).load(path)
 
 
 def read_feed(spark: SparkSession, path: str, all_columns: bool = False) -> DataFrame:
