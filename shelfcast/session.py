@@ -41,8 +41,11 @@ def shared_dir(spark: SparkSession) -> str:
     registered; on a cluster without the setting the call fails, because a
     machine-local folder would not survive the loss of an executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    registered = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or registered
     if configured:
+        if not registered:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):

@@ -92,3 +92,15 @@ def test_stream_feed_quarantine(spark, request, tmp_path, which):
     feed_streams.run_quarantine_stream(spark, os.path.join(base, "store_daily.parquet"), out)
     assert_same(spark.read.parquet(os.path.join(out, "quarantine")).select("row_ord", "rule"),
                 reference_sql("stream_feed_quarantine"), base)
+
+
+def test_store_stock_stream_restart_keeps_latest(spark, odd_dir, tmp_path):
+    # Deliveries land one after another; late lines with older dates must not win.
+    src = tmp_path / "incoming"
+    parts = _feed(spark, odd_dir).randomSplit([1.0, 1.0], seed=11)
+    state = str(tmp_path / "state")
+    parts[0].write.parquet(str(src / "delivery=0"))
+    feed_streams.run_store_stock_stream(spark, str(src), state)
+    parts[1].write.parquet(str(src / "delivery=1"))
+    feed_streams.run_store_stock_stream(spark, str(src), state)
+    assert_same(feed_streams.store_stock_table(spark, state), reference_sql("stream_store_stock"), odd_dir)
