@@ -35,7 +35,9 @@ def test_feature_export_round_trip(spark, sf_dir, tmp_path):
 
 
 def test_encoder_export_matches_mapping(spark, sf_dir, tmp_path):
-    exported = features.encoder_export(spark, sf_dir, out_dir=str(tmp_path / "enc")).collect()
+    df = features.encoder_export(spark, sf_dir, out_dir=str(tmp_path / "enc"))
+    assert_same(df, reference_sql("encoder_export"), sf_dir)
+    exported = df.collect()
     fitted = features.encoder_mapping(spark, sf_dir).collect()
     by_col = {}
     for r in fitted:
