@@ -123,5 +123,38 @@ def current_line_sales(feed: DataFrame) -> DataFrame:
 __all__ = [
     "FEED_KEY", "broken_rules", "current_line_sales", "exact_mean", "feed_dedupe",
     "feed_forecast_error", "feed_violations", "ingest_profile", "ingest_profile_approx",
-    "late_arrival_report", "product_stock_latest", "validation_rules",
+    "late_arrival_report", "product_stock_latest", "stockout_days", "store_sell_through", "validation_rules",
 ]
+
+
+def store_sell_through(feed: DataFrame, n_days: int = 28) -> DataFrame:
+    """Per store and product over the feed's last ``n_days`` days: units sold against units available.
+
+    Uses current lines only (latest correction of each store, product and
+    day). ``closing_stock`` is the level on the latest of those days;
+    ``sell_through = units_sold / (units_sold + closing_stock)``, null when
+    that sum is not positive. The window is anchored to the feed's latest date.
+    """
+    current = feed_dedupe(feed)
+    start = F.date_sub(feed.select(F.max("date")).scalar(), int(n_days) - 1)
+    recent = current.where(F.col("date") >= start)
+    agg = recent.groupBy("store_id", "product_id").agg(
+        F.coalesce(F.sum(F.col("units_sold").cast("long")), F.lit(0)).cast("long").alias("units_sold"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.max_by(F.col("inventory_level"), F.col("date")).alias("closing_stock"))
+    available = F.col("units_sold") + F.col("closing_stock")
+    return agg.withColumn("sell_through", F.when(available > 0, F.col("units_sold") / available))
+
+
+def stockout_days(feed: DataFrame) -> DataFrame:
+    """Per store and product: days reported, days closing at zero or negative stock, first and last such day.
+
+    Current lines only, so a corrected count replaces the original.
+    """
+    current = feed_dedupe(feed).where(F.col("inventory_level").isNotNull())
+    out = F.col("inventory_level") <= 0
+    return current.groupBy("store_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.count_if(out).alias("stockout_days"),
+        F.min(F.when(out, F.col("date"))).alias("first_stockout"),
+        F.max(F.when(out, F.col("date"))).alias("last_stockout"))

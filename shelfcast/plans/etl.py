@@ -93,6 +93,16 @@ def feed_forecast_error(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_ops.feed_forecast_error(_feed(spark, base_dir, all_columns=True))
 
 
+def store_sell_through(spark: SparkSession, base_dir: str, n_days: int = 28) -> DataFrame:
+    """Units sold against units available per store and product over the feed's last n_days days."""
+    return feed_ops.store_sell_through(_feed(spark, base_dir, all_columns=True), n_days)
+
+
+def stockout_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days each store closed at zero or negative stock of a product, with the first and last one."""
+    return feed_ops.stockout_days(_feed(spark, base_dir, all_columns=True))
+
+
 def feed_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine failing feed lines with the rules they break; keep the rest as clean.
 

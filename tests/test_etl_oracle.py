@@ -17,6 +17,8 @@ QUERIES = {
     "product_stock_latest": etl.product_stock_latest,
     "late_arrival_report": etl.late_arrival_report,
     "feed_forecast_error": etl.feed_forecast_error,
+    "store_sell_through": etl.store_sell_through,
+    "stockout_days": etl.stockout_days,
     "table_counts": etl.table_counts,
     "constraint_check": etl.constraint_check,
 }
