@@ -90,8 +90,12 @@ def apply_mapping(base: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def label_encode(base: DataFrame) -> DataFrame:
-    """Codes fitted on the same rows and applied to them: every row gets a code."""
-    return apply_mapping(base, encoder_mapping(base))
+    """Codes fitted on the same rows and applied to them: every row gets a code.
+
+    The fitted table (one row per label) is checkpointed once, so both code
+    joins read it instead of re-running the fit.
+    """
+    return apply_mapping(base, encoder_mapping(base).checkpoint())
 
 
 def _series() -> Window:
