@@ -63,8 +63,8 @@ def apply_batch(spark: SparkSession, batch_lines: DataFrame, state_dir: str, tag
     """Upsert one batch of feed lines; return the product-day rows it changed.
 
     Only the months the batch touches are re-read from the line store
-    (partition pruning on ``month``); the totals of the product-days it
-    touches are recomputed from every current line and written as this
+    (dynamic partition pruning on ``month``); the totals of the product-days
+    it touches are recomputed from every current line and written as this
     batch's changes.
     """
     lines = current_lines(keyed_lines(batch_lines)).withColumn("month", F.date_format("date", "yyyy-MM"))
@@ -73,15 +73,12 @@ def apply_batch(spark: SparkSession, batch_lines: DataFrame, state_dir: str, tag
     # a hot month across tasks, instead of one small file per task and month.
     lines.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(batch_path)
     written = spark.read.schema(LINES_SCHEMA.replace("batch string, ", "")).parquet(batch_path)
-    # The months one batch touches are bounded by the calendar.
-    months = [r.month for r in written.select("month").distinct().collect()]
-    if months:
-        store = spark.read.schema(LINES_SCHEMA).parquet(os.path.join(state_dir, "lines")).where(
-            F.col("month").isin(months))
-        touched = written.select("product_id", "date").distinct()
-        changed = product_day_totals(store.select(*LINE_COLUMNS).join(touched, ["product_id", "date"], "left_semi"))
-    else:
-        changed = spark.createDataFrame([], "product_id string, date date, qty_sold long, n_stores long")
+    touched = written.select("product_id", "date", "month").distinct()
+    store = spark.read.schema(LINES_SCHEMA).parquet(os.path.join(state_dir, "lines"))
+    # Joining on the partition column lets dynamic partition pruning skip
+    # every month folder the batch does not touch.
+    relevant = store.join(touched, ["product_id", "date", "month"], "left_semi")
+    changed = product_day_totals(relevant.select(*LINE_COLUMNS))
     changed.write.mode("overwrite").parquet(os.path.join(state_dir, "daily", f"batch={tag}"))
     (spark.createDataFrame([(c,) for c in (covers or [tag])], "covers string")
      .write.mode("overwrite").parquet(os.path.join(state_dir, "_commits", f"batch={tag}")))
