@@ -43,7 +43,8 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return query
 
 
-def run_daily_sales_stream(spark: SparkSession, source: str, state_dir: str, available_now: bool = True):
+def run_daily_sales_stream(spark: SparkSession, source: str, state_dir: str, available_now: bool = True,
+                           max_files_per_trigger: int | None = None):
     """Upsert each micro-batch of feed lines into the daily sales state.
 
     The stream itself keeps no per-key state: the current line of every
@@ -53,25 +54,28 @@ def run_daily_sales_stream(spark: SparkSession, source: str, state_dir: str, ava
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge.apply_batch(batch.sparkSession, batch, state_dir, f"b{batch_id:012d}")
 
-    lines = feed_stream(spark, source).select(*merge.LINE_COLUMNS)
+    lines = feed_stream(spark, source, max_files_per_trigger).select(*merge.LINE_COLUMNS)
     return _run(lines.writeStream.foreachBatch(upsert), os.path.join(state_dir, "_checkpoint"), available_now)
 
 
-def stream_daily_sales(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-product daily units and store counts maintained from the streamed feed."""
     state_dir = state_dir or new_work_dir(spark, "daily-sales-stream")
-    run_daily_sales_stream(spark, table_path(base_dir, "store_daily"), state_dir)
+    run_daily_sales_stream(spark, table_path(base_dir, "store_daily"), state_dir,
+                           max_files_per_trigger=max_files_per_trigger)
     return merge.merged_table(spark, state_dir)
 
 
-def run_store_stock_stream(spark: SparkSession, source: str, state_dir: str, available_now: bool = True):
+def run_store_stock_stream(spark: SparkSession, source: str, state_dir: str, available_now: bool = True,
+                           max_files_per_trigger: int | None = None):
     """Keep the latest stock line per (store, product) in the streaming state store.
 
     ``max_by`` over (date, row_ord) means a late line with an older date never
     replaces a newer one, while a later correction of the same date does.
     Updated keys of each micro-batch go to ``changes/batch=<id>``.
     """
-    rows = feed_stream(spark, source).where(
+    rows = feed_stream(spark, source, max_files_per_trigger).where(
         F.col("date").isNotNull() & F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
         & F.col("inventory_level").isNotNull())
     latest = rows.groupBy("store_id", "product_id").agg(
@@ -104,13 +108,14 @@ def stream_store_stock(spark: SparkSession, base_dir: str, state_dir: str | None
     return store_stock_table(spark, state_dir)
 
 
-def run_quarantine_stream(spark: SparkSession, source: str, out_dir: str, available_now: bool = True):
+def run_quarantine_stream(spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
+                          max_files_per_trigger: int | None = None):
     """Validate lines as they arrive; write each failing (line, rule) once to ``quarantine``.
 
     Streaming de-duplication on (row_ord, rule) keeps one state entry per
     failing pair, so a line repeated later in the stream is reported once.
     """
-    checked = feed_ops.broken_rules(feed_stream(spark, source))
+    checked = feed_ops.broken_rules(feed_stream(spark, source, max_files_per_trigger))
     failing = (checked.withColumn("rule", F.explode("broken_rules")).drop("broken_rules")
                .dropDuplicates(["row_ord", "rule"]))
     writer = (failing.writeStream.format("parquet").outputMode("append")

@@ -104,3 +104,13 @@ def test_store_stock_stream_restart_keeps_latest(spark, odd_dir, tmp_path):
     parts[1].write.parquet(str(src / "delivery=1"))
     feed_streams.run_store_stock_stream(spark, str(src), state)
     assert_same(feed_streams.store_stock_table(spark, state), reference_sql("stream_store_stock"), odd_dir)
+
+
+def test_daily_sales_stream_one_file_per_micro_batch(spark, odd_dir, tmp_path):
+    src = tmp_path / "incoming"
+    for i, part in enumerate(_feed(spark, odd_dir).randomSplit([1.0, 1.0, 1.0], seed=3)):
+        part.coalesce(1).write.parquet(str(src / f"delivery={i}"))
+    state = str(tmp_path / "state")
+    feed_streams.run_daily_sales_stream(spark, str(src), state, max_files_per_trigger=1)
+    assert len(merge.committed_batches(spark, state)) == 3
+    assert_same(merge.merged_table(spark, state), reference_sql("stream_daily_sales"), odd_dir)
