@@ -123,7 +123,7 @@ def current_line_sales(feed: DataFrame) -> DataFrame:
 __all__ = [
     "FEED_KEY", "broken_rules", "current_line_sales", "exact_mean", "feed_dedupe",
     "feed_forecast_error", "feed_violations", "ingest_profile", "ingest_profile_approx",
-    "late_arrival_report", "product_stock_latest", "stockout_days", "store_sell_through", "validation_rules",
+    "late_arrival_report", "lost_sales_estimate", "product_stock_latest", "stockout_days", "store_sell_through", "validation_rules",
 ]
 
 
@@ -158,3 +158,35 @@ def stockout_days(feed: DataFrame) -> DataFrame:
         F.count_if(out).alias("stockout_days"),
         F.min(F.when(out, F.col("date"))).alias("first_stockout"),
         F.max(F.when(out, F.col("date"))).alias("last_stockout"))
+
+
+def lost_sales_estimate(feed: DataFrame) -> DataFrame:
+    """Units a store likely lost on days it closed out of stock, per store and product.
+
+    Current lines with known units and stock only. A day with stock above 0
+    is in stock. The expected demand of a stock-out day is the in-stock mean
+    of the same store, product and weekday, or of all the pair's in-stock
+    days when that weekday has none; ``lost_units`` sums
+    ``max(0, expected - units_sold)`` over stock-out days. Pairs without a
+    stock-out day are absent; pairs never in stock get null estimates.
+    """
+    rows = (feed_dedupe(feed)
+            .where(F.col("units_sold").isNotNull() & F.col("inventory_level").isNotNull())
+            .withColumn("_dow", F.dayofweek("date"))
+            .withColumn("_in_stock", F.col("inventory_level") > 0))
+    pair = ["store_id", "product_id"]
+    in_stock = rows.where(F.col("_in_stock"))
+    by_dow = in_stock.groupBy(*pair, "_dow").agg(
+        (F.sum("units_sold").cast("double") / F.count(F.lit(1))).alias("_dow_mean"))
+    overall = in_stock.groupBy(*pair).agg(
+        (F.sum("units_sold").cast("double") / F.count(F.lit(1))).alias("baseline_daily"))
+    outs = (rows.where(~F.col("_in_stock"))
+            .join(by_dow, [*pair, "_dow"], "left")
+            .join(overall, pair, "left")
+            .withColumn("_expected", F.coalesce(F.col("_dow_mean"), F.col("baseline_daily"))))
+    lost = F.greatest(F.lit(0.0), F.col("_expected") - F.col("units_sold"))
+    return outs.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("stockout_days"),
+        F.sum("units_sold").cast("long").alias("units_sold_on_stockout"),
+        F.max("baseline_daily").alias("baseline_daily"),
+        F.sum(lost).alias("lost_units"))

@@ -103,6 +103,11 @@ def stockout_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_ops.stockout_days(_feed(spark, base_dir, all_columns=True))
 
 
+def lost_sales_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units each store likely lost on its stock-out days, from same-weekday in-stock demand."""
+    return feed_ops.lost_sales_estimate(_feed(spark, base_dir, all_columns=True))
+
+
 def feed_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine failing feed lines with the rules they break; keep the rest as clean.
 
