@@ -184,7 +184,8 @@ def lost_sales_estimate(feed: DataFrame) -> DataFrame:
             .join(by_dow, [*pair, "_dow"], "left")
             .join(overall, pair, "left")
             .withColumn("_expected", F.coalesce(F.col("_dow_mean"), F.col("baseline_daily"))))
-    lost = F.greatest(F.lit(0.0), F.col("_expected") - F.col("units_sold"))
+    lost = F.when(F.col("_expected").isNotNull(),
+                  F.greatest(F.lit(0.0), F.col("_expected") - F.col("units_sold")))
     return outs.groupBy(*pair).agg(
         F.count(F.lit(1)).alias("stockout_days"),
         F.sum("units_sold").cast("long").alias("units_sold_on_stockout"),

@@ -181,3 +181,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir):
     shuffled = lines.repartition(13, F.rand(seed=3))
     assert sorted(etl.product_dim(lines).collect()) == sorted(etl.product_dim(shuffled).collect())
     assert sorted(etl.sales_context(lines).collect()) == sorted(etl.sales_context(shuffled).collect())
+
+
+def test_lost_sales_for_a_pair_never_in_stock_is_unknown(spark):
+    lines = feed_rows(spark, [
+        {"date": D0, "units_sold": 0, "inventory_level": 0},
+        {"date": D0 + dt.timedelta(days=1), "units_sold": 1, "inventory_level": -2},
+        {"store_id": "S2", "date": D0, "units_sold": 4, "inventory_level": 5},
+        {"store_id": "S2", "date": D0 + dt.timedelta(days=7), "units_sold": 1, "inventory_level": 0},
+    ])
+    rows = {r.store_id: r for r in feed.lost_sales_estimate(lines).collect()}
+    assert (rows["S1"].stockout_days, rows["S1"].baseline_daily, rows["S1"].lost_units) == (2, None, None)
+    assert (rows["S2"].stockout_days, rows["S2"].baseline_daily, rows["S2"].lost_units) == (1, 4.0, 3.0)
