@@ -43,3 +43,13 @@ def test_writing_jobs_match_reference_sql(spark, request, tmp_path, name, which)
     base = request.getfixturevalue(which)
     df = WRITING[name](spark, base, out_dir=str(tmp_path / "out"))
     assert_same(df, reference_sql(name), base)
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_approximate_profile_within_five_percent(spark, request, which):
+    base = request.getfixturevalue(which)
+    exact = etl.ingest_profile(spark, base).first()
+    approx = etl.ingest_profile_approx(spark, base).first()
+    assert approx.n_rows == exact.n_rows
+    for c in ("n_products", "n_stores"):
+        assert abs(getattr(approx, c) - getattr(exact, c)) <= 0.05 * getattr(exact, c)
