@@ -11,6 +11,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 
 JOBS = [analytics.risk_ranking, analytics.demand_trend, analytics.seasonality_peak, analytics.sales_summary,
         etl.product_dim, etl.sales_context, etl.feed_dedupe, etl.product_stock_latest,
+        etl.store_sell_through, etl.stockout_days, etl.lost_sales_estimate,
         features.feature_matrix, features.chronological_split, reports.catalogue_health_report,
         reports.top_products_by_category, reports.category_month_rollup]
 
