@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
+from shelfcast.llm.id_filter import split_by_ids
 from shelfcast.llm.language_id import UNKNOWN, identify_language, learn_languages
 from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.set_join import link_similar_documents
@@ -36,8 +37,9 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, base_dir: str) -
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
     groups = link_similar_documents(docs, shingle_words=5, percent=80)
-    later = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    later = groups.where("component_id < doc_id").select("doc_id").distinct().checkpoint()
+    grouped, alone = split_by_ids(docs, later, "doc_id")
+    return grouped.join(later, "doc_id", "left_anti").select(docs.columns).union(alone)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

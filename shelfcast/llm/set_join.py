@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
+from shelfcast.llm.id_filter import split_by_ids
 from shelfcast.llm.shared_keys import rows_seen_earlier
 from shelfcast.llm.text_arrays import first_windows, mix, runs, window_hashes, words
 from shelfcast.session import new_work_dir
@@ -223,7 +224,9 @@ def link_similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: st
         F.min(known).alias("_doc"), F.first("n_shingles").alias("n_shingles"))
     members = classes.join(families.select(F.col("node").alias("set_key"), F.col("root").alias("family")), "set_key")
     placed, meet = _chunks(members.checkpoint(), percent)
-    compared = (texts.withColumn("_doc", known).join(placed, "_doc").join(meet, ["family", "chunk"])
+    placed = placed.checkpoint()
+    candidates, _ = split_by_ids(texts.withColumn("_doc", known), placed, "_doc")
+    compared = (candidates.join(placed, "_doc").join(meet, ["family", "chunk"])
                 .select("family", "a", "b", "_text").groupBy("family", "a", "b")
                 .applyInArrow(_links_of_family(shingle_words, percent), "a long, b long"))
     roots = connected_components(compared).checkpoint()

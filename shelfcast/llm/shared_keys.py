@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.text_arrays import runs
 
 #: Rows a task gathers before it settles them (40 bytes each).
-BATCH_ROWS = 1_500_000
+BATCH_ROWS = 600_000
 _SCHEMA = pa.schema([("key", pa.int64()), ("doc", pa.int64()), ("place", pa.int64()),
                      ("first", pa.int64()), ("settled", pa.bool_())])
 _DDL = "key long, doc long, place long, first long, settled boolean"

@@ -25,8 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.id_filter import IdMarks
 from shelfcast.llm.shared_keys import rows_seen_earlier
 from shelfcast.llm.text_arrays import first_windows, mix, window_hashes, words
+from shelfcast.session import new_work_dir
 
 WINDOW = 13
 _NO_ID = (1 << 63) - 1
@@ -87,9 +89,10 @@ def _tag(text: str) -> int:
 
 def _without_repeats(window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, len(b), 1000)):
             kept, n_words, n_removed = [], [], []
-            for text, places in zip(batch.column("_text"), batch.column("_places")):
+            found = batch.column("_places") if "_places" in batch.schema.names else pa.nulls(len(batch))
+            for text, places in zip(batch.column("_text"), found):
                 text = text.as_py() or ""
                 parts = text.encode().split()
                 n_words.append(len(parts))
@@ -120,16 +123,24 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Null and empty texts have no words. Rows without an id come after all
     others. Rows that share an id never cut each other. Repeated rows stay.
     """
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "repeated-passages")
     docs = docs.drop("kept_text", "n_words", "n_removed")
     marked = docs.withColumn("_doc", F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID))).withColumn(
         "_text", F.col(text_col).cast("string"))
     texts = marked.select("_doc", "_text")
-    half = rows_seen_earlier(texts, _runs_of_half_length(window))
-    shared = (half.select("key", F.explode(F.array("doc", "first")).alias("_doc"))
-              .groupBy("_doc").agg(F.collect_set("key").alias("_keys")))
-    repeated = rows_seen_earlier(texts.join(shared, "_doc"), _surviving_windows(window))
-    places = repeated.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("place").alias("_places"))
-    joined = marked.join(places, "_doc", "left")
+    (rows_seen_earlier(texts, _runs_of_half_length(window))
+     .select("key", F.explode(F.array("doc", "first")).alias("_doc"))
+     .groupBy("_doc").agg(F.collect_set("key").alias("_keys")).write.parquet(f"{folder}/half"))
+    shared = spark.read.parquet(f"{folder}/half")
+    candidates = IdMarks(shared, "_doc").select(texts, True)
+    (rows_seen_earlier(candidates.join(shared, "_doc"), _surviving_windows(window))
+     .groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("place").alias("_places")).write.parquet(f"{folder}/full"))
+    places = spark.read.parquet(f"{folder}/full")
+    marks = IdMarks(places, "_doc")
     schema = docs.select("*", F.lit("").alias("kept_text"), F.lit(0).cast("long").alias("n_words"),
                          F.lit(0).cast("long").alias("n_removed")).schema
-    return joined.mapInArrow(_without_repeats(window), schema)
+    # Only documents that lose words, and a few that share their hash, move for the join.
+    touched = marks.select(marked, True).join(places, "_doc", "left").select(*marked.columns, "_places")
+    return touched.mapInArrow(_without_repeats(window), schema).union(
+        marks.select(marked, False, _without_repeats(window), schema))
