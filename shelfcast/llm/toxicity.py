@@ -156,33 +156,43 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     if not len(label) or label.min() == label.max():
         constant = 12.0 if len(label) and label[0] else -12.0
         return ToxicityModel(np.zeros(TABLE_SIZE, np.float32), {}, 0.0, constant)
-    slots, counts, first = [], [], 0
-    for w in words(pa.array(texts, pa.large_string()), True, PUNCTUATION):
-        slots.append(_slots(w))
-        counts.append(np.diff(w.starts))
-    slots, counts = np.concatenate(slots), np.concatenate(counts)
-    starts = np.concatenate([[0], np.cumsum(counts)])
+    column = pa.array(texts, pa.large_string())
     seen = np.zeros((2, TABLE_SIZE), np.float32)
-    for i, y in enumerate(label):
-        seen[y, np.unique(slots[starts[i]:starts[i + 1]])] += 1
+    for w in words(column, True, PUNCTUATION):
+        slots = _slots(w)
+        for i in range(len(w.starts) - 1):
+            seen[label[w.first_row + i], np.unique(slots[w.starts[i]:w.starts[i + 1]])] += 1
     n = np.bincount(label, minlength=2)
+    best, more = [], []
+    for w in words(column, True, PUNCTUATION):  # a slice at a time: only the chosen windows stay in memory
+        if len(w.hashes):
+            own = label[w.first_row:w.first_row + len(w.starts) - 1]
+            for chosen, found in zip((best, more), _training_windows(w, own, seen, n)):
+                chosen.append(found)
+    parts = [[np.concatenate(c, axis=axis) for c, axis in zip(zip(*chosen), (1, 0, 0))] for chosen in (best, more)]
+    x, present, target = (np.concatenate(c, axis=axis) for c, axis in zip(zip(*parts), (1, 0, 0)))
+    weights = _train_network(x, present, target.astype(np.float32))
+    slope, offset = _calibrate(_forward(weights, *parts[0][:2])[0], parts[0][2])
+    return ToxicityModel(_log_odds(seen[1], seen[0], n[1], n[0]), weights, slope, offset)
+
+
+def _training_windows(w: Words, label: np.ndarray, seen: np.ndarray, n: np.ndarray) -> list[tuple]:
+    """Inputs, presence and label of each text's strongest window, and of further windows of clean texts.
+
+    Labels are for whole texts, so the window with the strongest evidence
+    stands for a toxic text. Every window of a clean text is clean, and the most
+    suspicious ones teach the most.
+    """
     # A text's own words say nothing about unseen texts, so each text's evidence leaves itself out.
-    owner = np.repeat(label, counts)[:, None]
+    slots, owner = _slots(w), np.repeat(label, np.diff(w.starts))[:, None].astype(np.float32)
     evidence = _log_odds(seen[1][slots] - owner, seen[0][slots] - (1 - owner), n[1], n[0])
-    at, present, text = _windows(starts)
+    at, present, text = _windows(w.starts)
     strength = np.where(present, evidence.max(axis=1)[at], -9).max(axis=1)
-    # Labels are for whole texts: the window with the strongest evidence stands for each.
     order = np.lexsort((-strength, text))
-    chosen = order[np.flatnonzero(np.diff(text[order], prepend=-1))]
-    # Of clean texts every window is clean; the most suspicious ones teach the most.
-    place = np.arange(len(order)) - np.flatnonzero(np.diff(text[order], prepend=-1))[np.unique(text, return_inverse=True)[1][order]]
-    extra = order[(place > 0) & (place < CLEAN_WINDOWS) & (label[text[order]] == 0)]
-    rows = np.concatenate([chosen, extra])
-    x = _inputs(evidence, at[rows], present[rows])
-    weights = _train_network(x, present[rows], label[text[rows]].astype(np.float32))
-    best = _forward(weights, _inputs(evidence, at[chosen], present[chosen]), present[chosen])[0]
-    slope, offset = _calibrate(best, label[text[chosen]])
-    return ToxicityModel(_log_odds(seen[1], seen[0], n[1], n[0]), weights, slope, offset)
+    heads = np.flatnonzero(np.diff(text[order], prepend=-1))
+    place = np.arange(len(order)) - np.repeat(heads, np.diff([*heads, len(order)]))
+    further = order[(place > 0) & (place < CLEAN_WINDOWS) & (label[text[order]] == 0)]
+    return [(_inputs(evidence, at[rows], present[rows]), present[rows], label[text[rows]]) for rows in (order[heads], further)]
 
 
 def _calibrate(logit: np.ndarray, label: np.ndarray) -> tuple[float, float]:
