@@ -26,8 +26,8 @@ from shelfcast.llm.text_arrays import text_slices
 
 MAX_LENGTH = 2048
 END_OF_TEXT = 1
-#: Runs that a Python worker remembers, about 200 bytes each.
-REMEMBERED_RUNS = 1_200_000
+#: Runs that a task remembers, about 200 bytes each.
+REMEMBERED_RUNS = 800_000
 #: Where byte-level BPE always cuts: a space belongs to the word after it.
 _RUNS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 #: Neighbours that may belong to one run, although plain texts are cut between them.
@@ -57,6 +57,10 @@ class RunEncoder:
         # Added tokens, and characters that only Python takes for white space, need the whole text.
         self.whole = re.compile("|".join(["[\x1c-\x1f]", *added]))
         self.letters = _byte_letters()
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all remembered runs."""
         self.plain: dict[str, bytes] = {"": b""}
         self.other: dict[str, bytes] = {}
 
@@ -148,6 +152,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                     [batch.column(0).take(pa.array(row)), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
                      pa.array(ids, pa.binary()), pa.array(total, pa.int64())],
                     names=[id_col, "start", "length", "ids", "doc_tokens"])
+        encoder.forget()  # the worker process lives on between tasks
 
     source = docs.select(id_col, F.col(text_col).cast("string"))
     kind = source.schema[0].dataType.simpleString()
