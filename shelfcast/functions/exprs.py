@@ -26,6 +26,22 @@ def round_half_even(c: Column | str, digits: int) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
+def ratio_half_even(numerator: Column | str, denominator: Column | str, digits: int) -> Column:
+    """Exact ratio of two integers, rounded half to even to ``digits`` places, as a double.
+
+    A double quotient such as 203 / 200 lies slightly beside the tie it stands
+    for, so the decision is made on integers. Null when the denominator is 0 or
+    either side is null.
+    """
+    top, bottom = _col(numerator).cast("long"), _col(denominator).cast("long")
+    scaled, size = F.abs(top) * F.lit(10 ** digits), F.abs(bottom)
+    whole = F.call_function("div", scaled, F.nullif(size, F.lit(0).cast("long")))
+    twice = (scaled - whole * size) * 2
+    up = (twice > size) | ((twice == size) & (F.pmod(whole, F.lit(2)) == 1))
+    rounded = (whole + up.cast("long")) * F.signum(top).cast("long") * F.signum(bottom).cast("long")
+    return rounded.cast("double") / F.lit(float(10 ** digits))
+
+
 def cents(c: Column | str) -> Column:
     """A price-like double read as a 2-dp decimal, in integer cents."""
     return (_col(c).cast("decimal(18,2)") * F.lit(100)).cast("long")

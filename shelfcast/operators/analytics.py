@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions import MONTH_NAMES_ID, month_label, round_half_even
+from shelfcast.functions import MONTH_NAMES_ID, month_label, ratio_half_even, round_half_even
 
 RISK_LABELS = ["CRITICAL", "WARNING", "OVERSTOCK", "OK"]
 # Days of cover are compared with the lead time and with this multiple of it.
@@ -63,7 +63,7 @@ def sales_summary(demand: DataFrame, n_months: int = 6, product_id: str | None =
     return (sales_history(demand, n_months, product_id)
             .groupBy("product_id")
             .agg(F.sum("qty_sold").cast("long").alias("total_sold"),
-                 round_half_even(exact_mean("qty_sold"), 2).alias("avg_daily"))
+                 ratio_half_even(F.sum("qty_sold"), F.count("qty_sold"), 2).alias("avg_daily"))
             .select("product_id", F.lit(int(n_months)).alias("n_months"), "total_sold", "avg_daily"))
 
 
@@ -92,20 +92,21 @@ def demand_trend(demand: DataFrame, n_months: int = 3, product_id: str | None =
     pos = (rows.withColumn("_rn", F.row_number().over(ordered))
            .withColumn("_n", F.count(F.lit(1)).over(by_product))
            .withColumn("_half", F.floor(F.col("_n") / 2)))
-    agg = pos.groupBy("product_id").agg(
-        exact_mean(F.when(F.col("_rn") <= F.col("_half"), F.col("qty_sold"))).alias("first"),
-        exact_mean(F.when(F.col("_rn") > F.col("_half"), F.col("qty_sold"))).alias("second"),
-        exact_mean(F.when((F.col("_n") >= 7) & (F.col("_rn") > F.col("_n") - 7), F.col("qty_sold"))).alias("ma7"))
-    growth = (F.when(F.col("first").isNull(), F.lit(None).cast("double"))
-              .when(F.col("first") == 0, F.lit(0.0))
-              .otherwise((F.col("second") - F.col("first")) / F.col("first") * 100))
+    parts = {"first": F.col("_rn") <= F.col("_half"), "second": F.col("_rn") > F.col("_half"),
+             "ma7": (F.col("_n") >= 7) & (F.col("_rn") > F.col("_n") - 7)}
+    agg = pos.groupBy("product_id").agg(*[
+        total(F.when(rows_of, F.col("qty_sold"))).alias(f"{name}_{kind}")
+        for name, rows_of in parts.items() for kind, total in (("sum", F.sum), ("n", F.count))])
+    first, second = (F.col(f"{name}_sum").cast("double") / F.nullif(f"{name}_n", F.lit(0)) for name in ("first", "second"))
+    growth = (F.when(first.isNull(), F.lit(None).cast("double")).when(first == 0, F.lit(0.0))
+              .otherwise((second - first) / first * 100))
     return agg.select(
         "product_id",
         F.lit(int(n_months)).alias("n_months"),
         round_half_even(growth, 2).alias("growth_rate"),
-        round_half_even("first", 2).alias("avg_first_half"),
-        round_half_even("second", 2).alias("avg_second_half"),
-        round_half_even("ma7", 2).alias("ma7_latest"))
+        ratio_half_even("first_sum", "first_n", 2).alias("avg_first_half"),
+        ratio_half_even("second_sum", "second_n", 2).alias("avg_second_half"),
+        ratio_half_even("ma7_sum", "ma7_n", 2).alias("ma7_latest"))
 
 
 def _month_means(demand: DataFrame, group: str) -> DataFrame:
@@ -152,9 +153,16 @@ def seasonality_peak(demand: DataFrame, month_names: Sequence[str] = MONTH_NAMES
 
 
 def product_mean_daily(demand: DataFrame) -> DataFrame:
-    """All-time mean quantity per sales row of every product."""
+    """All-time mean quantity per sales row of every product, with its exact sum and count."""
     return (demand.where(F.col("product_id").isNotNull())
-            .groupBy("product_id").agg(exact_mean("qty_sold").alias("avg_daily")))
+            .groupBy("product_id").agg(exact_mean("qty_sold").alias("avg_daily"), F.sum("qty_sold").alias("qty_sum"),
+                                       F.count("qty_sold").alias("qty_rows")))
+
+
+def days_of_cover(stock: Column, qty_sum: Column, qty_rows: Column) -> Column:
+    """Stock over mean daily sales to 1 dp; the mean counts as 1 without sales, and a mean of 0 gives null."""
+    known = F.coalesce(qty_rows, F.lit(0)) > 0
+    return ratio_half_even(stock * F.when(known, qty_rows).otherwise(1), F.when(known, qty_sum).otherwise(1), 1)
 
 
 def days_of_stock(stock: DataFrame, products: DataFrame, supply: DataFrame, demand: DataFrame,
@@ -173,8 +181,7 @@ def days_of_stock(stock: DataFrame, products: DataFrame, supply: DataFrame, dema
              .join(supply.select("supplier_id", "product_id", "lead_time_days"), "product_id"))
     rated = (pairs.join(product_mean_daily(demand), "product_id", "left")
              .withColumn("avg_daily", F.coalesce(F.col("avg_daily"), F.lit(1.0))))
-    dos = F.when(F.col("avg_daily") != 0,
-                 round_half_even(F.col("current_stock") / F.col("avg_daily"), 1))
+    dos = days_of_cover(F.col("current_stock"), F.col("qty_sum"), F.col("qty_rows"))
     return rated.select("product_id", "supplier_id", "name", "category", "current_stock", "avg_daily",
                         dos.alias("days_of_stock"), "lead_time_days")
 

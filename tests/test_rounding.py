@@ -6,7 +6,8 @@ from decimal import ROUND_HALF_EVEN, Decimal
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfcast.functions import mean_cents_half_even, round_half_even
+from shelfcast.functions import mean_cents_half_even, ratio_half_even, round_half_even
+from shelfcast.operators.analytics import days_of_cover, risk_label
 
 
 def test_mean_of_cents_matches_decimal_half_even(spark):
@@ -35,3 +36,20 @@ def test_double_rounding_matches_numpy(spark):
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
     got = [r.r for r in df.select(round_half_even("v", 2).alias("r")).collect()]
     assert got == [float(np.round(v, 2)) for v in values]
+
+
+def test_ratio_matches_decimal_half_even(spark):
+    rng = random.Random(9)
+    rows = [(rng.randint(-900, 900), rng.choice([1, 3, 8, 40, 200, -16, 0])) for _ in range(2000)]
+    got = spark.createDataFrame(rows, "a long, b long").select("a", "b", ratio_half_even("a", "b", 2).alias("r")).collect()
+    for r in got:
+        want = None if r.b == 0 else float((Decimal(r.a) / Decimal(r.b)).quantize(Decimal("0.01"), ROUND_HALF_EVEN))
+        assert r.r == want, r
+
+
+def test_ties_of_days_of_cover(spark):
+    rows = [(33, 12, 11, 1), (233, 20, 3, 35), (10, None, None, 1), (5, 0, 4, 1)]
+    cover = days_of_cover(F.col("stock"), F.col("total"), F.col("n"))
+    got = spark.createDataFrame(rows, "stock long, total long, n long, lead int").select(
+        cover.alias("days"), risk_label(cover, F.col("lead"), F.col("stock"), F.lit(20 / 3)).alias("risk")).collect()
+    assert [r.days for r in got] == [30.2, 35.0, 10.0, None] and got[1].risk == "WARNING"
