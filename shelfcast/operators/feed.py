@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.analytics import exact_mean
-from shelfcast.sources.tables import FEED_SCHEMA
-
 FEED_KEY = ["store_id", "product_id", "date"]
 # Longest category text a stored product may carry.
 MAX_CATEGORY_LENGTH = 100
@@ -63,7 +60,7 @@ def feed_dedupe(feed: DataFrame) -> DataFrame:
     one candidate per key before the shuffle, so repeats and corrections shrink
     the data early.
     """
-    cols = [f.name for f in FEED_SCHEMA.fields]
+    cols = feed.columns
     keyed = feed.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull() & F.col("date").isNotNull())
     latest = keyed.groupBy(*FEED_KEY).agg(F.max_by(F.struct(*cols), F.col("row_ord")).alias("line"))
     return latest.select(*[F.col(f"line.{c}").alias(c) for c in cols])
@@ -120,11 +117,7 @@ def current_line_sales(feed: DataFrame) -> DataFrame:
                  F.count_distinct("store_id").alias("n_stores")))
 
 
-__all__ = [
-    "FEED_KEY", "broken_rules", "current_line_sales", "exact_mean", "feed_dedupe",
-    "feed_forecast_error", "feed_violations", "ingest_profile", "ingest_profile_approx",
-    "late_arrival_report", "lost_sales_estimate", "product_stock_latest", "stockout_days", "store_sell_through", "validation_rules",
-]
+STOCK_COLUMNS = [*FEED_KEY, "row_ord", "units_sold", "inventory_level"]
 
 
 def store_sell_through(feed: DataFrame, n_days: int = 28) -> DataFrame:
@@ -135,9 +128,9 @@ def store_sell_through(feed: DataFrame, n_days: int = 28) -> DataFrame:
     ``sell_through = units_sold / (units_sold + closing_stock)``, null when
     that sum is not positive. The window is anchored to the feed's latest date.
     """
-    current = feed_dedupe(feed)
     start = F.date_sub(feed.select(F.max("date")).scalar(), int(n_days) - 1)
-    recent = current.where(F.col("date") >= start)
+    # The date is part of the key, so older lines can go before corrections are resolved.
+    recent = feed_dedupe(feed.select(*STOCK_COLUMNS).where(F.col("date") >= start))
     agg = recent.groupBy("store_id", "product_id").agg(
         F.coalesce(F.sum(F.col("units_sold").cast("long")), F.lit(0)).cast("long").alias("units_sold"),
         F.count(F.lit(1)).alias("n_days"),
@@ -151,7 +144,7 @@ def stockout_days(feed: DataFrame) -> DataFrame:
 
     Current lines only, so a corrected count replaces the original.
     """
-    current = feed_dedupe(feed).where(F.col("inventory_level").isNotNull())
+    current = feed_dedupe(feed.select(*FEED_KEY, "row_ord", "inventory_level")).where(F.col("inventory_level").isNotNull())
     out = F.col("inventory_level") <= 0
     return current.groupBy("store_id", "product_id").agg(
         F.count(F.lit(1)).alias("n_days"),
@@ -170,7 +163,7 @@ def lost_sales_estimate(feed: DataFrame) -> DataFrame:
     ``max(0, expected - units_sold)`` over stock-out days. Pairs without a
     stock-out day are absent; pairs never in stock get null estimates.
     """
-    rows = (feed_dedupe(feed)
+    rows = (feed_dedupe(feed.select(*STOCK_COLUMNS))
             .where(F.col("units_sold").isNotNull() & F.col("inventory_level").isNotNull())
             .withColumn("_dow", F.dayofweek("date"))
             .withColumn("_in_stock", F.col("inventory_level") > 0))

@@ -10,8 +10,8 @@ State lives in a folder:
 
 Applying a batch writes its own ``batch=<tag>`` folders with overwrite, so a
 replay after a failure rewrites the same files and changes nothing. The
-merged table is, per (product_id, date), the row of the greatest batch tag.
-Tags must sort in the order batches are applied.
+merged table is, per (product_id, date), the row of the commit applied last:
+each commit recomputes its product-days from all lines stored so far.
 """
 
 from __future__ import annotations
@@ -47,23 +47,44 @@ def product_day_totals(lines: DataFrame) -> DataFrame:
 LINES_SCHEMA = ("store_id string, product_id string, date date, row_ord long, units_sold int, "
                 "batch string, month string")
 DAILY_SCHEMA = "product_id string, date date, qty_sold long, n_stores long, batch string"
-COMMITS_SCHEMA = "covers string, batch string"
+COMMITS_SCHEMA = "covers string, content string, applied long, batch string"
+
+
+def _commits(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Markers of all committed batches, or None before the first one."""
+    # The Hadoop file system resolves the path as the readers do, with or without a scheme.
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(state_dir, "_commits"))
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return None
+    return spark.read.schema(COMMITS_SCHEMA).parquet(path.toString())
+
+
+def committed_content(spark: SparkSession, state_dir: str) -> dict[str, str | None]:
+    """Every input batch covered by a commit, with what it held when it was last applied."""
+    commits = _commits(spark, state_dir)
+    if commits is None:
+        return {}
+    latest = commits.groupBy("covers").agg(F.max(F.struct("applied", "content")).alias("last"))
+    return {r.covers: r.last.content for r in latest.collect()}
 
 
 def committed_batches(spark: SparkSession, state_dir: str) -> set[str]:
     """Names of every input batch covered by a committed upsert."""
-    path = os.path.join(state_dir, "_commits")
-    if "://" not in path and not os.path.exists(path):
-        return set()
-    return {r.covers for r in spark.read.schema(COMMITS_SCHEMA).parquet(path).select("covers").distinct().collect()}
+    return set(committed_content(spark, state_dir))
+
+
+def next_commit(spark: SparkSession, state_dir: str) -> int:
+    """Number of the next commit; commits are numbered in the order they are applied."""
+    commits = _commits(spark, state_dir)
+    return 1 + (0 if commits is None else commits.agg(F.max("applied")).first()[0] or 0)
 
 
 def apply_batch(spark: SparkSession, batch_lines: DataFrame, state_dir: str, tag: str,
-                covers: list[str] | None = None) -> DataFrame:
+                covers: dict[str, str | None] | None = None) -> DataFrame:
     """Upsert one batch of feed lines; return the product-day rows it changed.
 
-    Only the months the batch touches are re-read from the line store
-    (dynamic partition pruning on ``month``); the totals of the product-days
+    ``covers`` names the input batches in it and what each held. Only the
+    months the batch touches are re-read from the line store; the totals of the product-days
     it touches are recomputed from every current line and written as this
     batch's changes.
     """
@@ -75,24 +96,22 @@ def apply_batch(spark: SparkSession, batch_lines: DataFrame, state_dir: str, tag
     written = spark.read.schema(LINES_SCHEMA.replace("batch string, ", "")).parquet(batch_path)
     touched = written.select("product_id", "date", "month").distinct()
     store = spark.read.schema(LINES_SCHEMA).parquet(os.path.join(state_dir, "lines"))
-    # Joining on the partition column lets dynamic partition pruning skip
-    # every month folder the batch does not touch.
-    relevant = store.join(touched, ["product_id", "date", "month"], "left_semi")
+    months = [r.month for r in touched.select("month").distinct().collect()]  # bounded by the calendar
+    relevant = store.where(F.col("month").isin(months)).join(touched, ["product_id", "date", "month"], "left_semi")
     changed = product_day_totals(relevant.select(*LINE_COLUMNS))
     changed.write.mode("overwrite").parquet(os.path.join(state_dir, "daily", f"batch={tag}"))
-    (spark.createDataFrame([(c,) for c in (covers or [tag])], "covers string")
+    number = next_commit(spark, state_dir)
+    marks = [(name, content, number) for name, content in (covers or {tag: None}).items()]
+    (spark.createDataFrame(marks, "covers string, content string, applied long")
      .write.mode("overwrite").parquet(os.path.join(state_dir, "_commits", f"batch={tag}")))
     return spark.read.schema(DAILY_SCHEMA.replace(", batch string", "")).parquet(
         os.path.join(state_dir, "daily", f"batch={tag}"))
 
 
 def merged_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Per (product_id, date), the totals written by the latest committed batch."""
-    # One marker row per committed input batch: bounded by the number of batches.
-    committed = spark.read.schema(COMMITS_SCHEMA).parquet(os.path.join(state_dir, "_commits")).select(
-        "batch").distinct()
-    changes = (spark.read.schema(DAILY_SCHEMA).parquet(os.path.join(state_dir, "daily"))
-               .join(F.broadcast(committed), "batch", "left_semi"))
+    """Per (product_id, date), the totals written by the commit that was applied last."""
+    order = _commits(spark, state_dir).groupBy("batch").agg(F.max("applied").alias("applied"))
+    changes = spark.read.schema(DAILY_SCHEMA).parquet(os.path.join(state_dir, "daily")).join(order, "batch")
     latest = changes.groupBy("product_id", "date").agg(
-        F.max_by(F.struct("qty_sold", "n_stores"), F.col("batch")).alias("t"))
+        F.max_by(F.struct("qty_sold", "n_stores"), F.col("applied")).alias("t"))
     return latest.select("product_id", "date", "t.qty_sold", "t.n_stores")

@@ -118,7 +118,7 @@ def feed_validation(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out_dir = out_dir or new_work_dir(spark, "feed-validation")
     checked = feed_ops.broken_rules(_feed(spark, base_dir, all_columns=True))
     outcome = F.when(F.size("broken_rules") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
-    (checked.withColumn("outcome", outcome).hint("rebalance", "outcome")
+    (checked.withColumn("outcome", outcome)
      .write.mode("overwrite").partitionBy("outcome").parquet(out_dir))
     quarantined = spark.read.parquet(out_dir).where(F.col("outcome") == "quarantine")
     return quarantined.select("row_ord", F.explode("broken_rules").alias("rule")).distinct()

@@ -2,8 +2,8 @@
 
 The feed is cut into batches by the calendar day of ``received_at`` and
 applied in that order as idempotent upserts (``operators.merge``). A run
-skips batches that are already committed, so a restart resumes after the
-last committed batch. The final table does not depend on how batches are
+skips days that are committed with the same lines, so a restart resumes after
+the last committed batch, and a day that gained lines is applied again. The final table does not depend on how batches are
 split, so a catch-up run may commit several consecutive days at once.
 """
 
@@ -21,10 +21,11 @@ from shelfcast.sources import read_feed
 from shelfcast.sources.tables import table_path
 
 
-def batch_days(feed: DataFrame) -> list[_dt.date]:
-    """Calendar days of arrival, in order (one per day the feed was delivered)."""
-    days = feed.select(F.to_date("received_at").alias("d")).distinct().orderBy("d")
-    return [r.d for r in days.collect() if r.d is not None]
+def batch_days(feed: DataFrame) -> dict[_dt.date, str]:
+    """Calendar days of arrival, in order, each with its line count and a checksum of its lines."""
+    days = feed.groupBy(F.to_date("received_at").alias("d")).agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64(*merge.LINE_COLUMNS)).alias("x")).orderBy("d")
+    return {r.d: f"{r.n}:{r.x}" for r in days.collect() if r.d is not None}
 
 
 def _day_range(feed: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
@@ -35,14 +36,16 @@ def _day_range(feed: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
 
 
 def merge_feed(spark: SparkSession, feed: DataFrame, state_dir: str, days_per_commit: int = 92) -> DataFrame:
-    """Apply every pending arrival day of ``feed`` and write the merged table."""
-    done = merge.committed_batches(spark, state_dir)
-    pending = [d for d in batch_days(feed) if d.isoformat() not in done]
+    """Apply every new or changed arrival day of ``feed`` and write the merged table."""
+    done = merge.committed_content(spark, state_dir)
+    days = batch_days(feed)
+    pending = [d for d, content in days.items() if done.get(d.isoformat()) != content]
     for i in range(0, len(pending), max(1, int(days_per_commit))):
         group = pending[i:i + days_per_commit]
-        # A group is tagged with its last day, so tags sort in apply order.
-        merge.apply_batch(spark, _day_range(feed, group[0], group[-1]), state_dir, group[-1].isoformat(),
-                          covers=[d.isoformat() for d in group])
+        # The commit number keeps a day that is applied again from replacing stored lines.
+        tag = f"{merge.next_commit(spark, state_dir):09d}-{group[-1].isoformat()}"
+        merge.apply_batch(spark, _day_range(feed, group[0], group[-1]), state_dir, tag,
+                          covers={d.isoformat(): days[d] for d in group})
     merged_dir = os.path.join(state_dir, "merged")
     merge.merged_table(spark, state_dir).select("product_id", "date", "qty_sold").write.mode(
         "overwrite").parquet(merged_dir)

@@ -26,7 +26,7 @@ def test_merge_equals_rebuild_from_current_lines(spark, request, tmp_path, which
 def test_merge_does_not_depend_on_batch_split_replay_or_restart(spark, odd_dir, tmp_path):
     feed = _feed(spark, odd_dir)
     # A slice of arrival days keeps the day-by-day run short.
-    days = incremental.batch_days(feed)
+    days = list(incremental.batch_days(feed))
     first, last = days[0], days[0] + dt.timedelta(days=40)
     sliced = feed.where((F.to_date("received_at") >= F.lit(first)) & (F.to_date("received_at") <= F.lit(last)))
 
@@ -36,9 +36,9 @@ def test_merge_does_not_depend_on_batch_split_replay_or_restart(spark, odd_dir,
 
     # Re-applying a committed batch changes nothing.
     state = str(tmp_path / "daily")
-    replay_day = incremental.batch_days(sliced)[3]
+    replay_day = list(incremental.batch_days(sliced))[3]
     merge.apply_batch(spark, incremental._day_range(sliced, replay_day, replay_day), state, replay_day.isoformat(),
-                      covers=[replay_day.isoformat()])
+                      covers={replay_day.isoformat(): None})
     again = incremental.merge_feed(spark, sliced, state, days_per_commit=1)
     assert sorted(rows_of_spark(again)) == sorted(rows_of_spark(in_one))
 
@@ -114,3 +114,19 @@ def test_daily_sales_stream_one_file_per_micro_batch(spark, odd_dir, tmp_path):
     feed_streams.run_daily_sales_stream(spark, str(src), state, max_files_per_trigger=1)
     assert len(merge.committed_batches(spark, state)) == 3
     assert_same(merge.merged_table(spark, state), reference_sql("stream_daily_sales"), odd_dir)
+
+
+def test_merge_applies_late_lines_of_old_days(spark, tmp_path):
+    schema = "store_id string, product_id string, date date, row_ord long, units_sold int, received_at timestamp_ntz"
+    day, state = dt.date(2024, 1, 1), "file://" + str(tmp_path / "state")
+
+    def total(*lines):
+        rows = [(store, "P", day, order, units, dt.datetime(2024, 1, arrived, 8)) for store, order, units, arrived in lines]
+        merged = incremental.merge_feed(spark, spark.createDataFrame(rows, schema), state)
+        return [r.qty_sold for r in merged.collect()]
+
+    first, same_day, earlier_day = ("S1", 1, 5, 3), ("S2", 2, 7, 3), ("S3", 3, 4, 2)
+    assert total(first) == [5]
+    assert total(first, same_day) == [12]
+    assert total(first, same_day, earlier_day) == [16]
+    assert total(first, same_day, earlier_day) == [16]
