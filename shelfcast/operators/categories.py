@@ -121,18 +121,27 @@ def month_over_month_growth(demand: DataFrame) -> DataFrame:
             .withColumn("growth_pct", growth.cast("double")))
 
 
-def demand_quantiles_approx(demand: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of daily units per product.
+def demand_quantiles_approx(demand: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile of daily units per product, within half a rank.
 
-    ``percentile_approx`` keeps a mergeable summary per group whose rank error
-    is at most ``n / accuracy``.
+    Rows are first counted per product and quantity, so the window runs over a
+    product's distinct quantities. Each quantile is the quantity whose rank is
+    nearest to ``p * n_rows``, the smaller one if two are equally near.
     """
-    q = F.percentile_approx("qty_sold", [0.5, 0.9, 0.99], accuracy)
-    return (demand.where(F.col("product_id").isNotNull())
-            .groupBy("product_id")
-            .agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q"))
-            .select("product_id", "n_rows", F.col("_q")[0].alias("q50"), F.col("_q")[1].alias("q90"),
-                    F.col("_q")[2].alias("q99")))
+    counts = (demand.where(F.col("product_id").isNotNull())
+              .groupBy("product_id", "qty_sold").agg(F.count(F.lit(1)).alias("_n")))
+    by_product = Window.partitionBy("product_id")
+    ranked = counts.withColumns({
+        "_last": F.sum("_n").over(by_product.orderBy("qty_sold").rowsBetween(Window.unboundedPreceding, 0)),
+        "_total": F.sum("_n").over(by_product)})
+
+    def nearest(percent: int):
+        wanted = F.col("_total") * percent
+        below, above = (F.col("_last") - F.col("_n") + 1) * 100 - wanted, wanted - F.col("_last") * 100
+        return F.min_by("qty_sold", F.struct(F.greatest(below, above, F.lit(0)), F.col("qty_sold")))
+
+    return ranked.groupBy("product_id").agg(
+        F.sum("_n").alias("n_rows"), nearest(50).alias("q50"), nearest(90).alias("q90"), nearest(99).alias("q99"))
 
 
 __all__ = [

@@ -44,12 +44,11 @@ def test_quantiles_within_rank_error(spark, request, which):
         assert row.n_rows == n
         assert row.q50 <= row.q90 <= row.q99
         for p, v in [(0.5, row.q50), (0.9, row.q90), (0.99, row.q99)]:
-            # ranks (1-based) that value v occupies; a rank is an integer, so
-            # the allowed distance from p * n is 0.01 * n plus rank rounding.
+            # ranks (1-based) that value v occupies, one of them within half a rank of p * n
             lo = vals.index(v) + 1
             hi = n - vals[::-1].index(v)
             target = p * n
-            slack = 0.01 * n + 1
+            slack = 0.5 + 1e-9 * n
             assert lo - slack <= target and hi + slack >= target, (pid, p, v)
 
 
