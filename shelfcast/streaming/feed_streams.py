@@ -110,21 +110,28 @@ def stream_store_stock(spark: SparkSession, base_dir: str, state_dir: str | None
 
 def run_quarantine_stream(spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
                           max_files_per_trigger: int | None = None):
-    """Validate lines as they arrive; write each failing (line, rule) once to ``quarantine``.
+    """Validate lines as they arrive; write the failing (line, rule) pairs to ``quarantine``.
 
-    Streaming de-duplication on (row_ord, rule) keeps one state entry per
-    failing pair, so a line repeated later in the stream is reported once.
+    The stream keeps no state: every micro-batch overwrites its own folder, and
+    ``quarantined_lines`` drops the repeats of a pair when it reads them.
     """
     checked = feed_ops.broken_rules(feed_stream(spark, source, max_files_per_trigger))
-    failing = (checked.withColumn("rule", F.explode("broken_rules")).drop("broken_rules")
-               .dropDuplicates(["row_ord", "rule"]))
-    writer = (failing.writeStream.format("parquet").outputMode("append")
-              .option("path", os.path.join(out_dir, "quarantine")))
-    return _run(writer, os.path.join(out_dir, "_checkpoint"), available_now)
+    failing = checked.withColumn("rule", F.explode("broken_rules")).drop("broken_rules")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"batch=b{batch_id:012d}"))
+
+    return _run(failing.writeStream.foreachBatch(publish), os.path.join(out_dir, "_checkpoint"), available_now)
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each quarantined (row_ord, rule) pair once."""
+    return (spark.read.schema("row_ord long, rule string").parquet(os.path.join(out_dir, "quarantine"))
+            .select("row_ord", "rule").distinct())
 
 
 def stream_feed_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct (row_ord, rule) pairs quarantined by the streaming validator."""
     out_dir = out_dir or new_work_dir(spark, "feed-quarantine-stream")
     run_quarantine_stream(spark, table_path(base_dir, "store_daily"), out_dir)
-    return spark.read.parquet(os.path.join(out_dir, "quarantine")).select("row_ord", "rule")
+    return quarantined_lines(spark, out_dir)

@@ -90,8 +90,7 @@ def test_stream_feed_quarantine(spark, request, tmp_path, which):
     assert_same(df, reference_sql("stream_feed_quarantine"), base)
     # A second run with the same checkpoint reports nothing new.
     feed_streams.run_quarantine_stream(spark, os.path.join(base, "store_daily.parquet"), out)
-    assert_same(spark.read.parquet(os.path.join(out, "quarantine")).select("row_ord", "rule"),
-                reference_sql("stream_feed_quarantine"), base)
+    assert_same(feed_streams.quarantined_lines(spark, out), reference_sql("stream_feed_quarantine"), base)
 
 
 def test_store_stock_stream_restart_keeps_latest(spark, odd_dir, tmp_path):
