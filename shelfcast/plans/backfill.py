@@ -18,13 +18,13 @@ from shelfcast.sources.tables import SCHEMAS
 def missing_context(demand: DataFrame, context: DataFrame, feed: DataFrame) -> DataFrame:
     """Context rows for stored sales that lack one and have matching feed lines.
 
-    The feed is first reduced to one row per product-day with a partial
-    aggregate, then joined to the (few) missing sales.
+    Only the feed lines of a missing product-day are aggregated.
     """
     missing = (demand.where(F.col("product_id").isNotNull())
                .join(context.select("sale_id"), "sale_id", "left_anti")
                .select("sale_id", "product_id", "date"))
-    days = ops.product_day_rollup(feed).drop("qty_sold")
+    lines = feed.join(missing.select("product_id", "date"), ["product_id", "date"], "left_semi")
+    days = ops.product_day_rollup(lines).drop("qty_sold")
     return missing.join(days, ["product_id", "date"]).select(*ops.CONTEXT_COLUMNS)
 
 
