@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -37,13 +38,13 @@ def jobs() -> dict:
     return found
 
 
-def _value(text: str):
-    for cast in (int, float):
-        try:
-            return cast(text)
-        except ValueError:
-            pass
-    return text
+def _value(job, name: str, text: str):
+    """``text`` as the type that the job declares for parameter ``name``."""
+    declared = str(inspect.signature(job).parameters[name].annotation)
+    for kind, read in (("datetime", datetime.fromisoformat), ("str", str), ("float", float), ("int", int)):
+        if kind in declared:
+            return read(text)
+    raise ValueError(f"parameter {name} cannot be set from the command line")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -64,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job or missing base_dir; try --list ({args.job})")
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(f"shelfcast-{args.job}", master=args.master)
-    result = available[args.job](spark, args.base_dir, **{k: _value(v) for k, v in params.items()})
+    result = available[args.job](spark, args.base_dir, **{k: _value(available[args.job], k, v) for k, v in params.items()})
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
