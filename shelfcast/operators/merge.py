@@ -21,6 +21,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.session import path_exists
+
 LINE_COLUMNS = ["store_id", "product_id", "date", "row_ord", "units_sold"]
 
 
@@ -53,10 +55,10 @@ COMMITS_SCHEMA = "covers string, content string, applied long, batch string"
 def _commits(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """Markers of all committed batches, or None before the first one."""
     # The Hadoop file system resolves the path as the readers do, with or without a scheme.
-    path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(state_dir, "_commits"))
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+    path = os.path.join(state_dir, "_commits")
+    if not path_exists(spark, path):
         return None
-    return spark.read.schema(COMMITS_SCHEMA).parquet(path.toString())
+    return spark.read.schema(COMMITS_SCHEMA).parquet(path)
 
 
 def committed_content(spark: SparkSession, state_dir: str) -> dict[str, str | None]:
