@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import shared_dir
+from shelfcast.session import new_work_dir, shared_dir
 
 END = "<|end|>\n"
 #: Characters and what stands for them inside a turn; "&" first, because it begins the others.
@@ -57,13 +57,18 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
             "conv_id", "message_id", F.col("further").alias("above")).checkpoint())
     answered = jumps[0].select("conv_id", F.col("above").alias("message_id")).distinct()
     conversation = F.col("m.conv_id").eqNullSafe(F.col("a.conv_id"))
-    paths = messages.alias("m").join(answered.alias("a"), conversation & F.expr("m.message_id = a.message_id"), "left_anti").select(
+    leaves = messages.alias("m").join(answered.alias("a"), conversation & F.expr("m.message_id = a.message_id"), "left_anti").select(
         "conv_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).alias("distance"))
+    # Every round writes what it adds: a growing union would double the plan each time.
+    folders = [new_work_dir(messages.sparkSession, "reply-paths")]
+    leaves.write.parquet(folders[0])
     for power in range(len(jumps) - 2, -1, -1):
-        step = paths.join(jumps[power], ["conv_id", "message_id"]).select(
-            "conv_id", "leaf_id", F.col("above").alias("message_id"), (F.col("distance") + (1 << power)).alias("distance"))
-        paths = paths.union(step)
-    return paths
+        paths = messages.sparkSession.read.schema(leaves.schema).parquet(*folders)
+        folders.append(new_work_dir(messages.sparkSession, "reply-paths"))
+        paths.join(jumps[power], ["conv_id", "message_id"]).select(
+            "conv_id", "leaf_id", F.col("above").alias("message_id"), (F.col("distance") + (1 << power)).alias("distance")
+        ).write.parquet(folders[-1])
+    return messages.sparkSession.read.schema(leaves.schema).parquet(*folders)
 
 
 def format_reply_trees(messages: DataFrame, trained_role: str = "assistant", branches: int | None = None) -> DataFrame:
