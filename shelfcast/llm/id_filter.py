@@ -19,10 +19,15 @@ from pyspark.sql.types import StructType
 BITS = 1 << 24
 
 
+def _is_set(marks: np.ndarray, slots: pa.Array) -> np.ndarray:
+    slot = slots.to_numpy()
+    return (marks[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
 class IdMarks:
-    """A bitmap over the hashes of the ids in ``wanted`` (column ``id_col``, type long)."""
+    """A bitmap over the hashes of the ids in ``wanted`` (column ``id_col``, type long); ``within`` keeps only its bits."""
 
-    def __init__(self, wanted: DataFrame, id_col: str):
+    def __init__(self, wanted: DataFrame, id_col: str, within: IdMarks | None = None):
         self.id_col = id_col
         value = self._slot() + 1  # Spark's bitmaps begin with 1
         parts = (wanted.select(F.bitmap_bucket_number(value).alias("part"), F.bitmap_bit_position(value).alias("bit"))
@@ -31,6 +36,8 @@ class IdMarks:
         for row in parts:
             own = np.frombuffer(bytes(row.bits), np.uint8)
             marks[(row.part - 1) * len(own):row.part * len(own)] = own
+        if within:
+            marks &= within.shared.value
         self.shared = wanted.sparkSession.sparkContext.broadcast(marks)
 
     def _slot(self) -> Column:
@@ -42,8 +49,7 @@ class IdMarks:
 
         def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                slot = batch.column("_slot").to_numpy()
-                marked = (shared.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+                marked = _is_set(shared.value, batch.column("_slot"))
                 rest = batch.select([n for n in batch.schema.names if n != "_slot"])
                 yield rest.filter(pa.array(marked == inside))
 
@@ -57,3 +63,25 @@ def split_by_ids(docs: DataFrame, wanted: DataFrame, id_col: str) -> tuple[DataF
     """
     marks = IdMarks(wanted, id_col)
     return marks.select(docs, True), marks.select(docs, False)
+
+
+def flag_by_ids(docs: DataFrame, wanted: DataFrame, id_col: str, flag: str) -> DataFrame:
+    """``docs`` with the boolean column ``flag``: whether the id is in ``wanted``.
+
+    A second bitmap marks the ids that are not wanted. Only documents whose bit
+    is set in both are joined; the rest are known without moving their texts.
+    A null id is never wanted. An existing column ``flag`` is replaced.
+    """
+    wanted = wanted.select(id_col).where(F.col(id_col).isNotNull()).distinct()
+    inside = IdMarks(wanted, id_col)
+    both = IdMarks(docs.select(id_col).join(wanted, id_col, "left_anti"), id_col, within=inside)
+    shared = inside.shared
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(batch.num_columns - 1, flag, pa.array(_is_set(shared.value, batch.column(flag))))
+
+    docs = docs.drop(flag)
+    known = both.select(docs.withColumn(flag, inside._slot()), False, look_up, docs.withColumn(flag, F.lit(True)).schema)
+    joined = both.select(docs, True).join(wanted.withColumn(flag, F.lit(True)), id_col, "left")
+    return known.unionByName(joined.withColumn(flag, F.coalesce(flag, F.lit(False))))

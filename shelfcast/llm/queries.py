@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.id_filter import split_by_ids
+from shelfcast.llm.id_filter import flag_by_ids
 from shelfcast.llm.language_id import identify_language, learn_languages
 from shelfcast.llm.lm_scoring import score_texts, train_models
 from shelfcast.llm.packing import pack_documents
@@ -45,9 +45,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much more each document resembles those labelled as good than the whole corpus."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
-    good = table(spark, base_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    maybe, others = split_by_ids(docs, good, "doc_id")  # only texts that may be good are shuffled
-    models = train_models(maybe.join(good, "doc_id", "left").unionByName(others, allowMissingColumns=True), "good")
+    good = table(spark, base_dir, "labels").where("quality = 1")
+    models = train_models(flag_by_ids(docs, good, "doc_id", "good"), "good")
     return score_texts(docs, models).drop("text")
 
 
