@@ -5,14 +5,14 @@ vocabulary of hashed words and word pairs. Each token's loss mixes the pair and
 the word estimate. The score is the mean of target loss minus background loss
 over all tokens of a text: the lower, the closer to the target.
 
-Counting reads every text. Tasks add up their own texts first and send only the
-slots they saw; the finished tables have a fixed number of slots, so they can be
-sent to every task whatever the size of the corpus.
+Counting reads every text. Tasks add up their own texts first and send their
+counts in blocks of neighbouring slots; the finished tables have a fixed number of
+slots, so they can be sent to every task whatever the size of the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,9 @@ from shelfcast.llm.text_arrays import mix, words
 #: Slots for words and as many for pairs; raise it with the vocabulary of the corpus.
 SLOTS = 1 << 20
 PAIR_SHARE = 0.6
+#: Neighbouring slots that are sent together.
+BLOCK = 512
+_BLOCKS = "block int, counts binary"
 
 
 @dataclass
@@ -58,12 +61,33 @@ def _tokens(column: pa.Array, slots: int) -> Iterator[tuple]:
         yield w, word, previous, pair
 
 
+def _empty_counts(slots: int) -> np.ndarray:
+    """Zeros by model (target, background), block and place in the block."""
+    return np.zeros((2, -(-2 * slots // BLOCK), BLOCK), np.int64)
+
+
+def _to_blocks(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    used = np.flatnonzero(counts[1].any(axis=1))
+    for i in range(0, len(used), 500):
+        part = used[i:i + 500]
+        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array([counts[:, b].tobytes() for b in part])],
+                                         names=["block", "counts"])
+
+
+def _add_blocks(counts: np.ndarray, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    for batch in batches:
+        for block, own in zip(batch.column("block").to_pylist(), batch.column("counts")):
+            counts[:, block] += np.frombuffer(own.as_py(), np.int64).reshape(2, BLOCK)
+    return counts
+
+
 def train_models(docs: DataFrame, target: str, text_col: str = "text", slots: int = SLOTS) -> LanguageModels:
     """Count both models over all rows; the boolean SQL expression ``target`` marks target texts (null: not)."""
     source = docs.select(F.col(text_col).cast("string"), F.coalesce(F.expr(target), F.lit(False)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2 * slots), np.int64)
+        blocks = _empty_counts(slots)
+        counts = blocks.reshape(2, -1)
         for batch in batches:
             chosen = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
             for w, word, previous, pair in _tokens(batch.column(0), slots):
@@ -71,17 +95,14 @@ def train_models(docs: DataFrame, target: str, text_col: str = "text", slots: in
                 for row, used in ((0, in_target), (1, np.ones(len(word), bool))):
                     np.add.at(counts[row], word[used], 1)
                     np.add.at(counts[row], slots + pair[used & (previous >= 0)], 1)
-        seen = np.flatnonzero(counts[1])
-        for i in range(0, len(seen), 100_000):
-            part = seen[i:i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *map(pa.array, counts[:, part])],
-                                             names=["slot", "target", "background"])
-
-    sums = (source.mapInArrow(count, "slot int, target long, background long")
-            .groupBy("slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow())
-    counts = np.zeros((2, 2 * slots))
-    counts[:, sums.column("slot").to_numpy()] = sums.column("target").to_numpy(), sums.column("background").to_numpy()
-    return LanguageModels(counts.astype(np.float32), slots)
+        yield from _to_blocks(blocks)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _to_blocks(_add_blocks(_empty_counts(slots), batches))
+
+    sums = source.mapInArrow(count, _BLOCKS).repartition("block").mapInArrow(add, _BLOCKS).toArrow()
+    counts = _add_blocks(_empty_counts(slots), sums.to_batches()).reshape(2, -1)
+    return LanguageModels(counts[:, :2 * slots].astype(np.float32), slots)
 
 
 def score_texts(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
