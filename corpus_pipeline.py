@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
 from shelfcast.llm.id_filter import split_by_ids
-from shelfcast.llm.language_id import UNKNOWN, identify_language, learn_languages
+from shelfcast.llm.language_id import UNKNOWN, identify_language, learn_languages, lowest_usual_score
 from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.set_join import link_similar_documents
 from shelfcast.llm.substring_dedup import remove_repeated_passages
@@ -30,8 +30,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents written in one of the corpus languages: those without letters, or unlike every language, go."""
-    known = identify_language(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", "text"), learn_languages(docs))
-    return known.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= 0.5)).select("_row.*")
+    model = learn_languages(docs)
+    least = lowest_usual_score(docs, model)
+    known = identify_language(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", "text"), model)
+    return known.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= least)).select("_row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

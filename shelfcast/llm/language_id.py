@@ -63,15 +63,22 @@ class LanguageModel:
     common: np.ndarray
     prototypes: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Language and score from 0 (opposite) to 1 (same direction as the prototype)."""
+    def scores(self, text: str | None) -> np.ndarray | None:
+        """Score of every language from 0 (opposite) to 1 (same direction as the prototype), or None without letters."""
         vector = text_vector(text)
         if vector is None or not self.languages:
-            return UNKNOWN, 0.0
+            return None
         vector = vector - self.common
         cosine = self.prototypes @ vector / max(float(np.linalg.norm(vector)), 1e-9)
-        best = int(cosine.argmax())
-        return self.languages[best], float(np.clip((1 + cosine[best]) / 2, 0, 1))
+        return np.clip((1 + cosine) / 2, 0, 1)
+
+    def predict(self, text: str | None) -> tuple[str, float]:
+        """The language with the highest score, and that score."""
+        scores = self.scores(text)
+        if scores is None:
+            return UNKNOWN, 0.0
+        best = int(scores.argmax())
+        return self.languages[best], float(scores[best])
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -106,6 +113,27 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return LanguageModel(languages, common.astype(np.float32), prototypes.astype(np.float32))
 
 
+def lowest_usual_score(labelled: DataFrame, model: LanguageModel, share: float = 0.01,
+                       text_col: str = "text", lang_col: str = "lang") -> float:
+    """The score for their own language that all but ``share`` of the labelled texts reach.
+
+    Some language is always the nearest, so only a text's score can tell that it
+    is written in none of them. Without a labelled text the result is 0.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def own_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = {lang: i for i, lang in enumerate(shared.value.languages)}
+        for batch in batches:
+            found = [(shared.value.scores(text.as_py()), place[lang])
+                     for text, lang in zip(batch.column(0), batch.column(1).to_pylist()) if lang in place]
+            yield pa.RecordBatch.from_arrays([pa.array([float(x[i]) for x, i in found if x is not None], pa.float64())],
+                                             names=["score"])
+
+    scores = labelled.select(F.col(text_col).cast("string"), F.col(lang_col).cast("string")).mapInArrow(own_scores, "score double")
+    return scores.agg(F.percentile_approx("score", share)).first()[0] or 0.0
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``lang_score`` (0 to 1) of each whole text; existing ones are replaced.
 

@@ -1,6 +1,11 @@
 """The whole pipeline on a small table."""
 
-from corpus_pipeline import STAGES, run
+import base64
+import random
+
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, drop_unknown_language, run
 
 
 def test_stages_keep_the_columns_of_documents(spark, sf_dir):
@@ -19,3 +24,19 @@ def test_stages_keep_the_columns_of_documents(spark, sf_dir):
 def test_run(spark, sf_dir):
     packed = run(spark, sf_dir)
     assert packed.where("length > 2048").count() == 0 and packed.select("doc_id").distinct().count() > 700
+
+
+def test_texts_in_no_learned_language_go(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where("length(text) > 200")
+    docs = docs.withColumn("lang", F.expr("nullif(lang, 'es')"))  # Spanish is not learned
+    # Made up for the test: encoded bytes and random letters.
+    noise = random.Random(3)
+    junk = [base64.b64encode(noise.randbytes(1500)).decode(), noise.randbytes(1500).hex(" "),
+            " ".join("".join(noise.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(300))]
+    made = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(junk)], "doc_id long, text string")
+    docs = docs.unionByName(made, allowMissingColumns=True)
+    kept = drop_unknown_language(spark, docs, sf_dir)
+    total, left = ({r.learned: r["count"] for r in x.groupBy(F.col("lang").isNotNull().alias("learned")).count().collect()}
+                   for x in (docs, kept))
+    assert kept.where("doc_id < 0").count() == 0
+    assert left.get(False, 0) < 0.05 * total[False] and left[True] > 0.98 * total[True]
