@@ -37,11 +37,20 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = link_similar_documents(docs, shingle_words=5, percent=80)
-    later = groups.where("component_id < doc_id").select("doc_id").distinct().checkpoint()
-    grouped, alone = split_by_ids(docs, later, "doc_id")
-    return grouped.join(later, "doc_id", "left_anti").select(docs.columns).union(alone)
+    """One document of each group of near duplicates, the one with the smallest id; those without an id come last.
+
+    Rows are named by a hash of id and text. Rows that repeat both share that
+    name, and one of them stays.
+    """
+    rows = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = link_similar_documents(rows, "_key", shingle_words=5, percent=80).select("_key", "component_id").distinct()
+    ids = rows.groupBy("_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    named = groups.join(ids, "_key").checkpoint()
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_key")).alias("first"))
+    later = named.join(first.select("first._key"), "_key", "left_anti").select("_key").checkpoint()
+    grouped, alone = split_by_ids(rows, later.union(named.where("copies > 1").select("_key")), "_key")
+    return grouped.dropDuplicates(["_key"]).join(later, "_key", "left_anti").select(docs.columns).union(
+        alone.select(docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, drop_unknown_language, run
+from corpus_pipeline import STAGES, drop_unknown_language, keep_one_of_each_group, run
 
 
 def test_stages_keep_the_columns_of_documents(spark, sf_dir):
@@ -40,3 +40,12 @@ def test_texts_in_no_learned_language_go(spark, sf_dir):
                    for x in (docs, kept))
     assert kept.where("doc_id < 0").count() == 0
     assert left.get(False, 0) < 0.05 * total[False] and left[True] > 0.98 * total[True]
+
+
+def test_one_document_of_each_group_stays(spark, sf_dir):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(60)) for name in ("a", "b", "c"))
+    rows = [(4, first), (4, first), (4, first + " end"), (None, first), (9, first), (None, second), (None, second),
+            (None, second + " end"), (7, third), (8, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, (r.text or "")[:2]) for r in keep_one_of_each_group(spark, docs, sf_dir).collect()]
+    assert sorted(kept, key=str) == [(4, "a0"), (7, "c0"), (8, ""), (8, ""), (None, "b0")]
