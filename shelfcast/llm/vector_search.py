@@ -5,7 +5,8 @@ the largest inner product then belongs to the smallest distance, which k-means
 can partition. The tree is fitted on a bounded sample, but every vector is put
 into a leaf. A query takes the leaves best bin first: a priority queue holds the
 branches passed by, and the nearest is opened next. How many leaves a query
-visits is calibrated against exact search until the wanted recall is reached.
+visits is calibrated against exact search until the wanted recall is reached; it
+goes on while the visited leaves hold too few vectors for a full answer.
 """
 
 from __future__ import annotations
@@ -55,11 +56,11 @@ class Tree:
                 todo += [(child, rows[nearest == i]) for i, child in enumerate(self.children[node])]
         return found
 
-    def best_bins(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves of a best-bin-first walk."""
+    def best_bins(self, query: np.ndarray, visits: int, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``visits`` leaves of a best-bin-first walk, and more until they hold ``least`` vectors by ``sizes``."""
         query = np.append(query, 0.0)[None]
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < visits:
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < visits or held < least):
             _, node = heapq.heappop(queue)
             while self.children[node]:
                 distance = _distances(query, self.centres[node])[0]
@@ -69,6 +70,7 @@ class Tree:
                         heapq.heappush(queue, (float(distance[i]), child))
                 node = self.children[node][nearest]
             found.append(self.leaf[node])
+            held += 0 if sizes is None else sizes[self.leaf[node]]
         return found
 
 
@@ -185,19 +187,24 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
             leaf = shared.value.leaf_of(_matrix(batch.column(1), width))
             yield batch.append_column("leaf", pa.array(leaf)).append_column("asks", pa.array(np.zeros(len(batch), bool)))
 
+    kinds = "id long, vector array<double>, leaf long, asks boolean"
+    members = usable.mapInArrow(to_leaves, kinds)
+    # At most one row per leaf of the tree, which the sample bounds.
+    filled = members.groupBy("leaf").agg(F.count("*").alias("n")).collect()
+    sizes = np.zeros(tree.leaves, np.int64)
+    sizes[[row.leaf for row in filled]] = [row.n for row in filled]
+
     def to_best_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bins = [shared.value.best_bins(v, shared.value.visits) for v in _matrix(batch.column(1), width)]
+            bins = [shared.value.best_bins(v, shared.value.visits, sizes, k + 1) for v in _matrix(batch.column(1), width)]
             row = np.repeat(np.arange(len(bins)), [len(b) for b in bins])
             taken = batch.take(pa.array(row))
             yield taken.append_column("leaf", pa.array(np.concatenate([*bins, []]).astype(np.int64))).append_column(
                 "asks", pa.array(np.ones(len(row), bool)))
 
-    kinds = "id long, vector array<double>, leaf long, asks boolean"
-    members = usable.mapInArrow(to_leaves, kinds)
     # A leaf of many equal vectors is cut into blocks; queries visit every block of their leaves.
-    blocks = members.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    blocks = F.broadcast(blocks)  # at most one row per leaf of the tree, which the sample bounds
+    blocks = F.broadcast(usable.sparkSession.createDataFrame(
+        [(row.leaf, -(-row.n // BLOCK_ROWS)) for row in filled], "leaf long, blocks int"))
     members = members.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     asking = asked.mapInArrow(to_best_bins, kinds).join(blocks, "leaf").withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -31,3 +31,12 @@ def test_odd_vectors(spark):
     assert {r.query_id for r in got} == {*range(30), 55}
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 0] == [55, 1, 2]
     assert nearest_neighbours(vectors.limit(0), vectors, k=3).count() == 0
+
+
+def test_small_leaves_do_not_shorten_the_answer(spark):
+    # Made up for the test: five groups of equal vectors, and vectors 38 and 39 alone in a leaf.
+    x = np.eye(8)[np.arange(420) % 5]
+    x[38:40] = np.eye(8)[6]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors, k=20).groupBy("query_id").count().collect()
+    assert len(found) == len(x) and {r["count"] for r in found} == {20}
