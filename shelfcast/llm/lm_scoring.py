@@ -1,18 +1,18 @@
 """Cross-entropy difference: how much more a text resembles a target corpus than the background.
 
 Two word models, one counted on target texts and one on all texts, share one
-vocabulary of hashed words and word pairs. Each token's loss mixes the pair and
-the word estimate. The score is the mean of target loss minus background loss
-over all tokens of a text: the lower, the closer to the target.
+vocabulary of words and word pairs. Each token's loss mixes the pair and the
+word estimate. The score is the mean of target loss minus background loss over
+all tokens of a text: the lower, the closer to the target.
 
-Counting reads every text. Tasks add up their own texts first and send their
-counts in blocks of neighbouring slots; the finished tables have a fixed number of
-slots, so they can be sent to every task whatever the size of the corpus.
+Every word and every pair has a count of its own, in a table that grows with the
+corpus. The most frequent ones are sent to every task; for the others, each text
+asks the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,89 +20,87 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.text_arrays import mix, words
+from shelfcast.llm.text_arrays import mix, runs, words
+from shelfcast.session import new_work_dir
 
-#: Slots for words and as many for pairs; raise it with the vocabulary of the corpus.
-SLOTS = 1 << 20
+#: Words and pairs whose counts every task holds (24 bytes each); changes the work, not the scores.
+FREQUENT = 1 << 20
 PAIR_SHARE = 0.6
-#: Neighbouring slots that are sent together.
-BLOCK = 512
-_BLOCKS = "block int, counts binary"
+#: Words and pairs that a task gathers before it adds them up.
+BATCH_KEYS = 4_000_000
+_COUNTS = ["target", "background"]
 
 
 @dataclass
 class LanguageModels:
-    """Counts of the target (row 0) and the background (row 1): words first, then pairs."""
+    """Counts of the target and the background by key; the last bit of a key is 0 for words and 1 for pairs."""
 
+    table: DataFrame
+    totals: np.ndarray
+    vocabulary: int
+    keys: np.ndarray
     counts: np.ndarray
-    slots: int
-
-    def losses(self, word: np.ndarray, previous: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """Loss of every token under both models; ``previous`` is -1 at the start of a text."""
-        found = []
-        for counts in self.counts:
-            total = counts[:self.slots].sum()
-            single = (counts[word] + 0.5) / (total + 0.5 * self.slots)
-            before = np.where(previous >= 0, counts[previous], 0)
-            share = PAIR_SHARE * before / (before + 1)
-            together = np.minimum(counts[self.slots + pair] / np.maximum(before, 1), 1)
-            found.append(-np.log(share * together + (1 - share) * single))
-        return np.stack(found)
-
-
-def _tokens(column: pa.Array, slots: int) -> Iterator[tuple]:
-    for w in words(column, lower=True):
-        word = (w.hashes % np.uint64(slots)).astype(np.int64)
-        previous = np.concatenate([[-1], word[:-1]])[:len(word)]
-        pair = np.zeros(len(word), np.int64)
-        pair[1:] = (mix(w.hashes[:-1] * np.uint64(3) + w.hashes[1:]) % np.uint64(slots)).astype(np.int64)
-        opening = w.starts[:-1][np.diff(w.starts) > 0]
-        previous[opening] = -1
-        yield w, word, previous, pair
 
 
-def _empty_counts(slots: int) -> np.ndarray:
-    """Zeros by model (target, background), block and place in the block."""
-    return np.zeros((2, -(-2 * slots // BLOCK), BLOCK), np.int64)
+def _tokens(column: pa.Array) -> Iterator[tuple]:
+    """(words, key of each word, key of each word with the one before, whether there is one before)."""
+    for w in words(column, lower=True):
+        word, pair = w.hashes & ~np.uint64(1), np.zeros(len(w.hashes), np.uint64)
+        pair[1:] = mix(w.hashes[:-1] * np.uint64(3) + w.hashes[1:]) | np.uint64(1)
+        follows = np.ones(len(word), bool)
+        follows[w.starts[:-1][np.diff(w.starts) > 0]] = False
+        yield w, word.view(np.int64), pair.view(np.int64), follows
 
 
-def _to_blocks(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    used = np.flatnonzero(counts[1].any(axis=1))
-    for i in range(0, len(used), 500):
-        part = used[i:i + 500]
-        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array([counts[:, b].tobytes() for b in part])],
-                                         names=["block", "counts"])
+def _added_up(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    keys, chosen = map(np.concatenate, zip(*held))
+    order = np.argsort(keys)
+    keys, bounds = keys[order], runs(keys[order])
+    target = np.add.reduceat(chosen[order], bounds[:-1], dtype=np.int64)
+    table = pa.RecordBatch.from_arrays([pa.array(keys[bounds[:-1]]), pa.array(target), pa.array(np.diff(bounds))],
+                                       names=["key", *_COUNTS])
+    for i in range(0, len(table), 100_000):
+        yield table.slice(i, 100_000)
 
 
-def _add_blocks(counts: np.ndarray, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    for batch in batches:
-        for block, own in zip(batch.column("block").to_pylist(), batch.column("counts")):
-            counts[:, block] += np.frombuffer(own.as_py(), np.int64).reshape(2, BLOCK)
-    return counts
+def _look_up(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each key in the sorted ``known``, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return at, known[at] == keys
 
 
-def train_models(docs: DataFrame, target: str, text_col: str = "text", slots: int = SLOTS) -> LanguageModels:
+def train_models(docs: DataFrame, target: str, text_col: str = "text", frequent: int = FREQUENT) -> LanguageModels:
     """Count both models over all rows; the boolean SQL expression ``target`` marks target texts (null: not)."""
+    spark = docs.sparkSession
     source = docs.select(F.col(text_col).cast("string"), F.coalesce(F.expr(target), F.lit(False)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = _empty_counts(slots)
-        counts = blocks.reshape(2, -1)
+        held, size = [], 0
         for batch in batches:
             chosen = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for w, word, previous, pair in _tokens(batch.column(0), slots):
-                in_target = np.repeat(chosen[w.first_row:w.first_row + len(w.starts) - 1], np.diff(w.starts))
-                for row, used in ((0, in_target), (1, np.ones(len(word), bool))):
-                    np.add.at(counts[row], word[used], 1)
-                    np.add.at(counts[row], slots + pair[used & (previous >= 0)], 1)
-        yield from _to_blocks(blocks)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _to_blocks(_add_blocks(_empty_counts(slots), batches))
-
-    sums = source.mapInArrow(count, _BLOCKS).repartition("block").mapInArrow(add, _BLOCKS).toArrow()
-    counts = _add_blocks(_empty_counts(slots), sums.to_batches()).reshape(2, -1)
-    return LanguageModels(counts[:, :2 * slots].astype(np.float32), slots)
+            for w, word, pair, follows in _tokens(batch.column(0)):
+                mine = np.repeat(chosen[w.first_row:w.first_row + len(w.starts) - 1], np.diff(w.starts))
+                held.append((np.concatenate([word, pair[follows]]), np.concatenate([mine, mine[follows]])))
+                size += len(held[-1][0])
+                if size >= BATCH_KEYS:
+                    yield from _added_up(held)
+                    held, size = [], 0
+        if size:
+            yield from _added_up(held)
+
+    folder = new_work_dir(spark, "word-counts")
+    (source.mapInArrow(count, "key long, target long, background long")
+     .groupBy("key").agg(*[F.sum(c).alias(c) for c in _COUNTS]).write.parquet(folder))
+    table = spark.read.parquet(folder)
+    is_word = F.col("key").bitwiseAND(F.lit(1)) == 0
+    rows, vocabulary, *totals = table.agg(F.count("*"), F.count_if(is_word), *[
+        F.coalesce(F.sum(F.when(is_word, F.col(c))), F.lit(0)) for c in _COUNTS]).first()
+    least = table.agg(F.percentile_approx("background", 1 - frequent / rows)).first()[0] if rows > frequent else 0
+    top = table.where(F.col("background") > least).toArrow().sort_by("key")
+    return LanguageModels(table, np.array(totals, float), vocabulary, top.column("key").to_numpy(),
+                          np.stack([top.column(c).to_numpy() for c in _COUNTS]))
 
 
 def score_texts(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
@@ -113,23 +111,56 @@ def score_texts(docs: DataFrame, models: LanguageModels, text_col: str = "text")
     """
     new = ["target_loss", "background_loss", "difference"]
     docs = docs.drop("n_tokens", *new)
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    totals, vocabulary = models.totals, models.vocabulary
+    shared = docs.sparkSession.sparkContext.broadcast((models.keys, models.counts))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column(0).to_numpy()
+            for w, word, pair, follows in _tokens(batch.column(1)):
+                text = np.repeat(names[w.first_row:w.first_row + len(w.starts) - 1], np.diff(w.starts))
+                keys, text = np.concatenate([word, pair[follows]]), np.concatenate([text, text[follows]])
+                rare = ~_look_up(keys, shared.value[0])[1]
+                yield pa.RecordBatch.from_arrays([pa.array(text[rare]), pa.array(keys[rare])], names=["_name", "key"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = np.zeros(len(batch), np.int64)
-            sums = np.zeros((2, len(batch)))
-            for w, word, previous, pair in _tokens(batch.column(text_col), shared.value.slots):
+            answers = batch.column("_answers").flatten()
+            asked, first = np.unique(answers.field("key").to_numpy(), return_index=True)
+            told = np.stack([answers.field(c).to_numpy()[first] for c in _COUNTS])
+
+            def counts_of(keys: np.ndarray) -> np.ndarray:
+                found = np.repeat([[0], [1]], len(keys), axis=1)  # what the answers leave out
+                for known, counts in (shared.value, (asked, told)):
+                    at, there = _look_up(keys, known)
+                    found[:, there] = counts[:, at[there]]
+                return found
+
+            tokens, sums = np.zeros(len(batch), np.int64), np.zeros((2, len(batch)))
+            for w, word, pair, follows in _tokens(batch.column(text_col).cast(pa.string())):
                 rows = slice(w.first_row, w.first_row + len(w.starts) - 1)
                 tokens[rows] = np.diff(w.starts)
                 text = np.repeat(np.arange(len(w.starts) - 1), np.diff(w.starts))
-                for total, loss in zip(sums, shared.value.losses(word, previous, pair)):
+                single, together = counts_of(word), counts_of(pair)
+                before = np.where(follows, np.roll(single, 1, axis=1), 0)
+                share = PAIR_SHARE * before / (before + 1)
+                chance = (single + 0.5) / (totals[:, None] + 0.5 * (vocabulary + 1))
+                losses = -np.log(share * together / np.maximum(before, 1) + (1 - share) * chance)
+                for total, loss in zip(sums, losses):
                     total[rows] = np.bincount(text, loss, minlength=len(w.starts) - 1)
             means = sums / np.maximum(tokens, 1)
             columns = [pa.array(x, mask=tokens == 0) for x in (means[0], means[1], means[0] - means[1])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens), *columns],
-                                             names=[*batch.schema.names, "n_tokens", *new])
-
+            kept = batch.select([n for n in batch.schema.names if n != "_answers"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(tokens), *columns],
+                                             names=[*kept.schema.names, "n_tokens", *new])
+
+    # Texts are named by their hash, so copies share the answers. Most rare pairs occur once, outside the target: no answer means that.
+    named = docs.withColumn("_name", F.xxhash64(F.col(text_col).cast("string")))
+    asked = named.select("_name", F.col(text_col).cast("string")).mapInArrow(ask, "_name long, key long")
+    answers = (asked.join(models.table, "key", "left")
+               .select("_name", "key", *[F.coalesce(c, F.lit(0)).alias(c) for c in _COUNTS])
+               .where("target <> 0 or background <> 1").dropDuplicates(["_name", "key"])
+               .groupBy("_name").agg(F.collect_list(F.struct("key", *_COUNTS)).alias("_answers")))
     missing = F.when(F.rand() < 2, F.lit(0.0))
     schema = docs.select("*", F.lit(0).cast("long").alias("n_tokens"), *[missing.alias(c) for c in new]).schema
-    return docs.mapInArrow(score, schema)
+    return named.join(answers, "_name", "left").select(*docs.columns, "_answers").mapInArrow(score, schema)

@@ -1,6 +1,8 @@
 """Learned scores on held-out texts, and defined results for odd rows."""
 
 import os
+from collections import Counter
+from math import log
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -68,9 +70,35 @@ def test_network_gradients():
 def test_target_texts_score_lower(spark, odd_docs):
     rows = [(i, f"the cat sat on mat {i % 7}" if i % 2 else f"stocks fell by {i % 5} points today") for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    models = train_models(docs, "doc_id % 2 = 1", slots=1 << 12)
+    models = train_models(docs, "doc_id % 2 = 1")
     means = {r.odd: r.d for r in score_texts(docs, models).groupBy((F.col("doc_id") % 2).alias("odd")).agg(
         F.avg("difference").alias("d")).collect()}
     assert means[1] < 0 < means[0]
     odd = score_texts(odd_docs, models).collect()
     assert all((r.difference is None) == (r.n_tokens == 0) for r in odd) and len(odd) == odd_docs.count()
+
+
+def test_every_pair_has_its_own_count(spark):
+    texts = [" ".join(f"w{i * j % 97}" for j in range(1, 40)) for i in range(1, 60)] + ["w1 w2"] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    single, pairs = [Counter(), Counter()], [Counter(), Counter()]
+    for i, text in enumerate(texts):
+        for model in (0, 1) if i % 2 else (1,):
+            single[model].update(text.split())
+            pairs[model].update(zip(text.split(), text.split()[1:]))
+
+    def loss(model, text):
+        total, before = 0, None
+        for word in text.split():
+            seen = single[model][before]
+            share = 0.6 * seen / (seen + 1)
+            chance = (single[model][word] + 0.5) / (single[model].total() + 0.5 * (len(single[1]) + 1))
+            total -= log(share * pairs[model][before, word] / max(seen, 1) + (1 - share) * chance)
+            before = word
+        return total / len(text.split())
+
+    for frequent in (20, 1 << 20):
+        models = train_models(docs, "doc_id % 2 = 1", frequent=frequent)
+        new = spark.createDataFrame([(-1, "w1 unseen w2 w1")], docs.schema)
+        for row in score_texts(docs.union(new), models).collect():
+            assert np.allclose([row.target_loss, row.background_loss], [loss(0, row.text), loss(1, row.text)])
