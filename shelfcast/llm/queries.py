@@ -12,10 +12,12 @@ from shelfcast.llm.language_id import identify_language, learn_languages
 from shelfcast.llm.lm_scoring import score_texts, train_models
 from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.pieces import decode_pieces, encode_pieces
+from shelfcast.llm.quality_rules import COUNTS, add_statistics, fails_base_rules, fit_quality_forest, judge_quality
 from shelfcast.llm.set_join import link_similar_documents
 from shelfcast.llm.substring_dedup import remove_repeated_passages
 from shelfcast.llm.toxicity import fit_on, score_toxicity
 from shelfcast.llm.vector_search import nearest_neighbours
+from shelfcast.session import new_work_dir
 
 TOXIC_FROM = 0.7
 
@@ -90,3 +92,13 @@ def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group of every document under links of at least 90 % shingle overlap."""
     return link_similar_documents(table(spark, base_dir, "documents"))
+
+
+def documents_by_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule statistics of every document, and whether base rules and the isolation forest let it pass."""
+    folder = new_work_dir(spark, "text-statistics")
+    add_statistics(table(spark, base_dir, "documents").select("doc_id", "text")).write.parquet(folder)
+    statistics = spark.read.parquet(folder).withColumn("base_failed", fails_base_rules())
+    forest = fit_quality_forest(statistics.where("not base_failed"), table(spark, base_dir, "labels"))
+    return judge_quality(statistics, forest).select(
+        "doc_id", *COUNTS, "base_failed", (F.col("usual") & ~F.col("base_failed")).alias("kept"), "anomaly")
