@@ -26,7 +26,7 @@ MIN_COUNT = 3
 #: A form has to be this many times as frequent as the word that it stands for.
 FORM_RATIO = 2
 PREFIX_GRAMS = 3
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _LATIN = 0xC3  # first byte of the letters from U+00C0 to U+00FF
 _ASCII_LETTERS = np.zeros(256, bool)
 _ASCII_LETTERS[[*range(65, 91), *range(97, 123)]] = True
