@@ -7,6 +7,7 @@ from shelfcast.functions.exprs import (
     first_non_null_by,
     keyed_hash,
     mean_cents_half_even,
+    mean_half_even,
     month_label,
     ratio_half_even,
     round_half_even,
@@ -14,5 +15,5 @@ from shelfcast.functions.exprs import (
 
 __all__ = [
     "MONTH_NAMES_ID", "broadcast_if_small", "cents", "first_non_null_by", "keyed_hash",
-    "mean_cents_half_even", "month_label", "ratio_half_even", "round_half_even",
+    "mean_cents_half_even", "mean_half_even", "month_label", "ratio_half_even", "round_half_even",
 ]

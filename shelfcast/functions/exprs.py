@@ -26,6 +26,17 @@ def round_half_even(c: Column | str, digits: int) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
+def mean_half_even(c: Column | str, digits: int) -> Column:
+    """Round a value derived from means of integers, ties to even, as if it had been computed exactly.
+
+    Such a value is a fraction, and the tie it may stand for is lost when doubles
+    end a few units beside it. Anything within 1e-9 of a tie, in units of the
+    last digit, therefore counts as one.
+    """
+    scale = float(10 ** digits)
+    return F.rint(F.rint(_col(c) * F.lit(scale) * F.lit(1e9)) / F.lit(1e9)) / F.lit(scale)
+
+
 def ratio_half_even(numerator: Column | str, denominator: Column | str, digits: int) -> Column:
     """Exact ratio of two integers, rounded half to even to ``digits`` places, as a double.
 

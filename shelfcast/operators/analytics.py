@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions import MONTH_NAMES_ID, month_label, ratio_half_even, round_half_even
+from shelfcast.functions import MONTH_NAMES_ID, mean_half_even, month_label, ratio_half_even, round_half_even
 
 RISK_LABELS = ["CRITICAL", "WARNING", "OVERSTOCK", "OK"]
 # Days of cover are compared with the lead time and with this multiple of it.
 WARNING_LEAD_MULTIPLE = 1.5
 # Stock above this many days of average sales is overstock.
 OVERSTOCK_DAYS = 90
+STOCK_COLUMNS = ["product_id", "supplier_id", "name", "category", "current_stock", "avg_daily", "days_of_stock", "lead_time_days"]
 
 
 def exact_mean(c: Column | str) -> Column:
@@ -120,7 +121,7 @@ def _seasonal(monthly: DataFrame, group: str) -> DataFrame:
     return (monthly.withColumn("overall_avg", overall)
             .withColumn("seasonal_index",
                         F.when(F.col("overall_avg") != 0,
-                               round_half_even(F.col("avg_qty") / F.col("overall_avg"), 3))))
+                               mean_half_even(F.col("avg_qty") / F.col("overall_avg"), 3))))
 
 
 def seasonality_index(demand: DataFrame, month_names: Sequence[str] = MONTH_NAMES_ID,
@@ -146,7 +147,7 @@ def seasonality_peak(demand: DataFrame, month_names: Sequence[str] = MONTH_NAMES
                 F.array_sort(F.collect_list(F.struct(
                     F.col("month").cast("int").alias("month"), "month_name", "seasonal_index"))).alias("by_month"))
             .select("product_id",
-                    round_half_even("overall_avg", 2).alias("overall_avg"),
+                    mean_half_even("overall_avg", 2).alias("overall_avg"),
                     F.when(F.col("overall_avg") != 0, F.col("peak_month")).alias("peak_month"),
                     F.when(F.col("overall_avg") != 0, F.col("peak_index")).alias("peak_index"),
                     "by_month"))
@@ -165,14 +166,8 @@ def days_of_cover(stock: Column, qty_sum: Column, qty_rows: Column) -> Column:
     return ratio_half_even(stock * F.when(known, qty_rows).otherwise(1), F.when(known, qty_sum).otherwise(1), 1)
 
 
-def days_of_stock(stock: DataFrame, products: DataFrame, supply: DataFrame, demand: DataFrame,
-                  category: str | None = None) -> DataFrame:
-    """Days of cover per product and supplier at the all-time mean daily sales.
-
-    A product appears once per supplier and not at all without stock or
-    supplier. ``avg_daily`` is 1 for a product without sales; the ratio is
-    rounded half to even to 1 dp and null when ``avg_daily`` is 0.
-    """
+def _stock_by_supplier(stock: DataFrame, products: DataFrame, supply: DataFrame, demand: DataFrame, category: str | None) -> DataFrame:
+    """Known products with stock and a supplier, with their all-time sales and days of cover."""
     prod = products.select("product_id", "name", "category")
     if category is not None:
         prod = prod.where(F.col("category") == F.lit(category))
@@ -181,27 +176,42 @@ def days_of_stock(stock: DataFrame, products: DataFrame, supply: DataFrame, dema
              .join(supply.select("supplier_id", "product_id", "lead_time_days"), "product_id"))
     rated = (pairs.join(product_mean_daily(demand), "product_id", "left")
              .withColumn("avg_daily", F.coalesce(F.col("avg_daily"), F.lit(1.0))))
-    dos = days_of_cover(F.col("current_stock"), F.col("qty_sum"), F.col("qty_rows"))
-    return rated.select("product_id", "supplier_id", "name", "category", "current_stock", "avg_daily",
-                        dos.alias("days_of_stock"), "lead_time_days")
+    return rated.withColumn("days_of_stock", days_of_cover(F.col("current_stock"), F.col("qty_sum"), F.col("qty_rows")))
 
 
-def risk_label(dos: Column, lead: Column, stock: Column, avg_daily: Column) -> Column:
-    """First rule that holds: CRITICAL, WARNING, OVERSTOCK, else OK (all strict)."""
-    return (F.when((avg_daily == 0) & (stock < 0), F.lit("CRITICAL"))
+def days_of_stock(stock: DataFrame, products: DataFrame, supply: DataFrame, demand: DataFrame,
+                  category: str | None = None) -> DataFrame:
+    """Days of cover per product and supplier at the all-time mean daily sales.
+
+    A product appears once per supplier and not at all without stock or
+    supplier. ``avg_daily`` is 1 for a product without sales; the ratio is
+    rounded half to even to 1 dp and null when ``avg_daily`` is 0.
+    """
+    return _stock_by_supplier(stock, products, supply, demand, category).select(*STOCK_COLUMNS)
+
+
+def risk_label(dos: Column, lead: Column, stock: Column, qty_sum: Column, qty_rows: Column) -> Column:
+    """First rule that holds: CRITICAL, WARNING, OVERSTOCK, else OK (all strict).
+
+    Mean daily sales are ``qty_sum / qty_rows``, or 1 without rows. Stock is
+    compared with them in whole numbers, so exactly 90 days of it is not too much.
+    """
+    known = F.coalesce(qty_rows, F.lit(0)) > 0
+    total, rows = F.when(known, qty_sum).otherwise(1), F.when(known, qty_rows).otherwise(1)
+    return (F.when((total == 0) & (stock < 0), F.lit("CRITICAL"))
             .when(dos < lead, F.lit("CRITICAL"))
             .when(dos < lead * F.lit(WARNING_LEAD_MULTIPLE), F.lit("WARNING"))
-            .when(stock > avg_daily * F.lit(OVERSTOCK_DAYS), F.lit("OVERSTOCK"))
+            .when(stock * rows > total * F.lit(OVERSTOCK_DAYS), F.lit("OVERSTOCK"))
             .otherwise(F.lit("OK")))
 
 
 def risk_rows(stock: DataFrame, products: DataFrame, supply: DataFrame, demand: DataFrame,
               category: str | None = None) -> DataFrame:
     """``days_of_stock`` rows with their risk label and its severity (unsorted)."""
-    dos = days_of_stock(stock, products, supply, demand, category)
-    risk = risk_label(F.col("days_of_stock"), F.col("lead_time_days"), F.col("current_stock"), F.col("avg_daily"))
-    severity = F.array_position(F.array(*[F.lit(x) for x in RISK_LABELS]), risk)
-    return dos.withColumn("risk", risk).withColumn("severity", severity)
+    rated = _stock_by_supplier(stock, products, supply, demand, category)
+    risk = risk_label(*map(F.col, ("days_of_stock", "lead_time_days", "current_stock", "qty_sum", "qty_rows")))
+    severity = F.array_position(F.array(*[F.lit(x) for x in RISK_LABELS]), F.col("risk"))
+    return rated.select(*STOCK_COLUMNS, risk.alias("risk")).withColumn("severity", severity)
 
 
 def risk_ranking(stock: DataFrame, products: DataFrame, supply: DataFrame, demand: DataFrame,

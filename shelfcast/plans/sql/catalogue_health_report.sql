@@ -30,17 +30,19 @@ summary AS (
 ), idx AS (
   SELECT product_id, month, overall_avg,
          ['Jan','Feb','Mar','Apr','Mei','Jun','Jul','Agu','Sep','Okt','Nov','Des'][month] AS month_name,
-         CASE WHEN overall_avg <> 0 THEN round_even(avg_qty / overall_avg * 1000, 0) / 1000 END AS seasonal_index
+         CASE WHEN overall_avg <> 0 THEN round_even(round(avg_qty / overall_avg * 1000, 9), 0) / 1000 END AS seasonal_index
   FROM scored
 ), peak AS (
   SELECT product_id, month_name AS peak_month
   FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY seasonal_index DESC NULLS LAST, month) AS rn FROM idx)
   WHERE rn = 1 AND overall_avg <> 0
 ), avg_daily AS (
-  SELECT product_id, sum(qty_sold)::DOUBLE / count(qty_sold) AS avg_daily
+  SELECT product_id, sum(qty_sold)::DOUBLE / count(qty_sold) AS avg_daily,
+         sum(qty_sold) AS total, count(qty_sold) AS n
   FROM daily_demand WHERE product_id IS NOT NULL GROUP BY product_id
 ), pairs AS (
-  SELECT s.product_id, t.supplier_id, s.current_stock, coalesce(a.avg_daily, 1.0) AS avg_daily, t.lead_time_days
+  SELECT s.product_id, t.supplier_id, s.current_stock, coalesce(a.avg_daily, 1.0) AS avg_daily,
+         coalesce(a.total, 1) AS total, coalesce(a.n, 1) AS n, t.lead_time_days
   FROM stock_levels s
   JOIN product_master p ON s.product_id = p.product_id
   JOIN supply_terms t ON s.product_id = t.product_id
@@ -53,7 +55,7 @@ summary AS (
         WHEN avg_daily = 0 AND current_stock < 0 THEN 'CRITICAL'
         WHEN days_of_stock < lead_time_days THEN 'CRITICAL'
         WHEN days_of_stock < lead_time_days * 1.5 THEN 'WARNING'
-        WHEN current_stock > avg_daily * 90 THEN 'OVERSTOCK'
+        WHEN current_stock * n > total * 90 THEN 'OVERSTOCK'
         ELSE 'OK' END AS risk,
       row_number() OVER (PARTITION BY product_id ORDER BY supplier_id) AS rn
     FROM dos) WHERE rn = 1

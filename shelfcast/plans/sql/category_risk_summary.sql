@@ -1,9 +1,11 @@
 WITH avg_daily AS (
-  SELECT product_id, sum(qty_sold)::DOUBLE / count(qty_sold) AS avg_daily
+  SELECT product_id, sum(qty_sold)::DOUBLE / count(qty_sold) AS avg_daily,
+         sum(qty_sold) AS total, count(qty_sold) AS n
   FROM daily_demand WHERE product_id IS NOT NULL GROUP BY product_id
 ), pairs AS (
   SELECT s.product_id, t.supplier_id, p.name, p.category, s.current_stock,
-         coalesce(a.avg_daily, 1.0) AS avg_daily, t.lead_time_days
+         coalesce(a.avg_daily, 1.0) AS avg_daily,
+         coalesce(a.total, 1) AS total, coalesce(a.n, 1) AS n, t.lead_time_days
   FROM stock_levels s
   JOIN product_master p ON s.product_id = p.product_id
   JOIN supply_terms t ON s.product_id = t.product_id
@@ -16,7 +18,7 @@ WITH avg_daily AS (
       WHEN avg_daily = 0 AND current_stock < 0 THEN 'CRITICAL'
       WHEN days_of_stock < lead_time_days THEN 'CRITICAL'
       WHEN days_of_stock < lead_time_days * 1.5 THEN 'WARNING'
-      WHEN current_stock > avg_daily * 90 THEN 'OVERSTOCK'
+      WHEN current_stock * n > total * 90 THEN 'OVERSTOCK'
       ELSE 'OK' END AS risk
   FROM dos
 )

@@ -6,5 +6,5 @@ WITH monthly AS (
   SELECT *, avg(avg_qty) OVER (PARTITION BY category) AS overall_avg FROM monthly
 )
 SELECT category, month, avg_qty, overall_avg,
-       CASE WHEN overall_avg <> 0 THEN round_even(avg_qty / overall_avg * 1000, 0) / 1000 END AS seasonal_index
+       CASE WHEN overall_avg <> 0 THEN round_even(round(avg_qty / overall_avg * 1000, 9), 0) / 1000 END AS seasonal_index
 FROM scored

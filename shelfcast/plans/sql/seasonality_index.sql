@@ -9,5 +9,5 @@ WITH monthly AS (
 SELECT product_id, month,
        ['Jan','Feb','Mar','Apr','Mei','Jun','Jul','Agu','Sep','Okt','Nov','Des'][month] AS month_name,
        avg_qty,
-       CASE WHEN overall_avg <> 0 THEN round_even(avg_qty / overall_avg * 1000, 0) / 1000 END AS seasonal_index
+       CASE WHEN overall_avg <> 0 THEN round_even(round(avg_qty / overall_avg * 1000, 9), 0) / 1000 END AS seasonal_index
 FROM scored

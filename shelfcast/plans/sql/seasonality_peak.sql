@@ -8,7 +8,7 @@ WITH monthly AS (
 ), idx AS (
   SELECT product_id, month, overall_avg,
          ['Jan','Feb','Mar','Apr','Mei','Jun','Jul','Agu','Sep','Okt','Nov','Des'][month] AS month_name,
-         CASE WHEN overall_avg <> 0 THEN round_even(avg_qty / overall_avg * 1000, 0) / 1000 END AS seasonal_index
+         CASE WHEN overall_avg <> 0 THEN round_even(round(avg_qty / overall_avg * 1000, 9), 0) / 1000 END AS seasonal_index
   FROM scored
 ), peak AS (
   SELECT product_id, month_name AS peak_month, seasonal_index AS peak_index
@@ -16,7 +16,7 @@ WITH monthly AS (
   WHERE rn = 1 AND overall_avg <> 0
 )
 SELECT i.product_id,
-       round_even(max(i.overall_avg) * 100, 0) / 100 AS overall_avg,
+       round_even(round(max(i.overall_avg) * 100, 9), 0) / 100 AS overall_avg,
        any_value(p.peak_month) AS peak_month,
        any_value(p.peak_index) AS peak_index,
        list({'month': i.month, 'month_name': i.month_name, 'seasonal_index': i.seasonal_index} ORDER BY i.month) AS by_month
