@@ -17,11 +17,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from shelfcast.plans import analytics, etl, features, forecasting, incremental, refresh, reports
+from shelfcast.plans import analytics, etl, features, forecasting, incremental, refresh, reports, supply
 from shelfcast.session import build_session
 from shelfcast.streaming import feed_streams
 
-MODULES = [analytics, etl, refresh, incremental, features, reports, forecasting, feed_streams]
+MODULES = [analytics, etl, refresh, incremental, features, reports, supply, forecasting, feed_streams]
 
 
 def jobs() -> dict:

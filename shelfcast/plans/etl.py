@@ -17,18 +17,18 @@ from shelfcast.operators import feed as feed_ops
 from shelfcast.operators import quality
 from shelfcast.session import new_work_dir
 from shelfcast.sources import Tables, read_feed
-from shelfcast.sources.tables import table_path
+from shelfcast.sources.tables import find_table
 
 STORED_TABLES = ["product_master", "daily_demand", "demand_context", "stock_levels", "supply_terms"]
 
 
 def _feed(spark: SparkSession, base_dir: str, all_columns: bool = False) -> DataFrame:
-    return read_feed(spark, table_path(base_dir, "store_daily"), all_columns)
+    return read_feed(spark, find_table(spark, base_dir, "store_daily"), all_columns)
 
 
 def feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every delivered feed line, typed by a fixed schema, with its delivery position."""
-    return read_feed(spark, table_path(base_dir, "store_daily"))
+    return read_feed(spark, find_table(spark, base_dir, "store_daily"))
 
 
 def ingest_profile(spark: SparkSession, base_dir: str) -> DataFrame:

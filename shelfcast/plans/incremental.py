@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import merge
 from shelfcast.session import new_work_dir
 from shelfcast.sources import read_feed
-from shelfcast.sources.tables import table_path
+from shelfcast.sources.tables import find_table
 
 
 def batch_days(feed: DataFrame) -> dict[_dt.date, str]:
@@ -56,5 +56,5 @@ def incremental_feed_merge(spark: SparkSession, base_dir: str, state_dir: str |
                            days_per_commit: int = 92) -> DataFrame:
     """Daily per-product sales from current feed lines, merged batch by batch."""
     state_dir = state_dir or new_work_dir(spark, "feed-merge")
-    feed = read_feed(spark, table_path(base_dir, "store_daily"))
+    feed = read_feed(spark, find_table(spark, base_dir, "store_daily"))
     return merge_feed(spark, feed, state_dir, days_per_commit)

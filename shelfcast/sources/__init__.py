@@ -6,9 +6,10 @@ from shelfcast.sources.tables import (
     FEED_SCHEMA,
     SCHEMAS,
     Tables,
+    overlay_tables,
     read_feed,
     read_table,
 )
 
-__all__ = ["CSV_HEADERS", "FEED_COLUMNS", "FEED_SCHEMA", "SCHEMAS", "Tables", "read_feed", "read_feed_csv",
+__all__ = ["CSV_HEADERS", "FEED_COLUMNS", "FEED_SCHEMA", "SCHEMAS", "Tables", "overlay_tables", "read_feed", "read_feed_csv",
            "read_table"]

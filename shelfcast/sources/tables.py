@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shelfcast.session import path_exists
+
 FEED_SCHEMA = T.StructType([
     T.StructField("row_ord", T.LongType()),
     T.StructField("date", T.DateType()),
@@ -74,6 +76,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("lead_time_days", T.IntegerType()),
         T.StructField("min_order_qty", T.IntegerType()),
     ]),
+    "supply_receipts": T.StructType([
+        T.StructField("order_id", T.LongType()),
+        T.StructField("supplier_id", T.LongType()),
+        T.StructField("ordered_on", T.DateType()),
+        T.StructField("received_on", T.DateType()),
+        T.StructField("qty_received", T.IntegerType()),
+    ]),
     "category_policy": T.StructType([
         T.StructField("category", T.StringType()),
         T.StructField("lead_time_min", T.IntegerType()),
@@ -83,20 +92,45 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: Names the folder that an overlay was laid over.
+OVERLAY_MARKER = "overlay_of"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet", **options: str) -> DataFrame:
+def overlay_tables(spark: SparkSession, base_dir: str, tables: dict[str, DataFrame], out_dir: str) -> str:
+    """Write newer versions of some tables into ``out_dir``, which then stands for ``base_dir`` with these replaced.
+
+    Every job accepts ``out_dir`` as its folder of tables. Overlays may be laid over each other.
+    """
+    for name, table in tables.items():
+        table.write.parquet(table_path(out_dir, name))
+    spark.createDataFrame([(base_dir,)], "value string").coalesce(1).write.text(os.path.join(out_dir, OVERLAY_MARKER))
+    return out_dir
+
+
+def find_table(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Path of a table in ``base_dir``, or in the folder that it was laid over if it has no such table itself."""
+    while not path_exists(spark, table_path(base_dir, name)) and path_exists(spark, os.path.join(base_dir, OVERLAY_MARKER)):
+        base_dir = spark.read.text(os.path.join(base_dir, OVERLAY_MARKER)).first()[0]
+    return table_path(base_dir, name)
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet", all_columns: bool = False,
+               **options: str) -> DataFrame:
     """Read stored table ``name`` with its declared schema.
 
-    Parquet files ``<base_dir>/<name>.parquet`` by default. Any other file
+    Parquet files ``<base_dir>/<name>.parquet`` by default, with ``all_columns``
+    also those that the declared schema lacks. Any other file
     source (``orc``, ``json``, ``csv``, ...) reads ``<base_dir>/<name>.<fmt>``
     with ``options``; ``jdbc`` reads table ``name`` from the database at
     ``options['url']`` and ignores ``base_dir``.
     """
     if fmt == "parquet" and not options:
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+        reader = spark.read if all_columns else spark.read.schema(SCHEMAS[name])
+        return reader.parquet(find_table(spark, base_dir, name))
     if fmt == "jdbc":
         loaded = spark.read.format("jdbc").options(dbtable=name, **options).load()
         return loaded.select(*[loaded[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
@@ -127,4 +161,4 @@ class Tables:
         return read_table(self.spark, self.base_dir, name)
 
     def feed(self, all_columns: bool = True) -> DataFrame:
-        return read_feed(self.spark, table_path(self.base_dir, "store_daily"), all_columns)
+        return read_feed(self.spark, find_table(self.spark, self.base_dir, "store_daily"), all_columns)

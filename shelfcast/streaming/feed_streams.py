@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import feed as feed_ops
 from shelfcast.operators import merge
 from shelfcast.session import new_work_dir
-from shelfcast.sources.tables import FEED_SCHEMA, table_path
+from shelfcast.sources.tables import FEED_SCHEMA, find_table
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def stream_daily_sales(spark: SparkSession, base_dir: str, state_dir: str | None
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-product daily units and store counts maintained from the streamed feed."""
     state_dir = state_dir or new_work_dir(spark, "daily-sales-stream")
-    run_daily_sales_stream(spark, table_path(base_dir, "store_daily"), state_dir,
+    run_daily_sales_stream(spark, find_table(spark, base_dir, "store_daily"), state_dir,
                            max_files_per_trigger=max_files_per_trigger)
     return merge.merged_table(spark, state_dir)
 
@@ -104,7 +104,7 @@ def store_stock_table(spark: SparkSession, state_dir: str) -> DataFrame:
 def stream_store_stock(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Latest known stock of each product at each store, from the streamed feed."""
     state_dir = state_dir or new_work_dir(spark, "store-stock-stream")
-    run_store_stock_stream(spark, table_path(base_dir, "store_daily"), state_dir)
+    run_store_stock_stream(spark, find_table(spark, base_dir, "store_daily"), state_dir)
     return store_stock_table(spark, state_dir)
 
 
@@ -133,5 +133,5 @@ def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_feed_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct (row_ord, rule) pairs quarantined by the streaming validator."""
     out_dir = out_dir or new_work_dir(spark, "feed-quarantine-stream")
-    run_quarantine_stream(spark, table_path(base_dir, "store_daily"), out_dir)
+    run_quarantine_stream(spark, find_table(spark, base_dir, "store_daily"), out_dir)
     return quarantined_lines(spark, out_dir)

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["store_daily", "product_master", "daily_demand", "demand_context", "stock_levels",
-          "supply_terms", "category_policy"]
+          "supply_terms", "supply_receipts", "category_policy"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
