@@ -1,73 +1,38 @@
-"""Idempotent upserts of feed lines into a per-product daily sales table.
+"""Idempotent upserts of feed lines, kept in a store that merges its own files.
 
-State lives in a folder:
-
-* ``lines/batch=<tag>/month=<m>/`` current feed lines seen in each batch
-  (store, product, date, row_ord, units_sold), partitioned by calendar
-  month so that a batch re-reads only the months it touches;
-* ``daily/batch=<tag>/``           product-day totals recomputed by each batch;
-* ``_commits/batch=<tag>/``        one marker per committed batch.
-
-Applying a batch writes its own ``batch=<tag>`` folders with overwrite, so a
-replay after a failure rewrites the same files and changes nothing. The
-merged table is, per (product_id, date), the row of the commit applied last:
-each commit recomputes its product-days from all lines stored so far.
+The current line of every store, product and day lives in a ``CompactStore``. A
+correction replaces a line by its larger delivery position, so batches may be
+applied in any split, and again after a failure, without changing the result.
 """
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import path_exists
+from shelfcast.operators.feed import FEED_KEY
+from shelfcast.sources.compact_store import CompactStore
+from shelfcast.sources.tables import FEED_SCHEMA
 
 LINE_COLUMNS = ["store_id", "product_id", "date", "row_ord", "units_sold"]
+LINES_SCHEMA = "store_id string, product_id string, date date, row_ord long, units_sold int"
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
-    """Lines with non-null store, product and date, reduced to the upsert columns."""
-    return (lines.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull() & F.col("date").isNotNull())
-            .select(*LINE_COLUMNS))
-
-
-def current_lines(lines: DataFrame) -> DataFrame:
-    """Per (store, product, date), the line with the largest row_ord (partial aggregate)."""
-    best = lines.groupBy("store_id", "product_id", "date").agg(
-        F.max_by(F.struct("row_ord", "units_sold"), F.col("row_ord")).alias("l"))
-    return best.select("store_id", "product_id", "date", "l.row_ord", "l.units_sold")
-
-
-def product_day_totals(lines: DataFrame) -> DataFrame:
-    """Units and distinct stores per (product, date) over current lines."""
-    return (current_lines(lines).groupBy("product_id", "date")
-            .agg(F.coalesce(F.sum(F.col("units_sold").cast("long")), F.lit(0)).cast("long").alias("qty_sold"),
-                 F.count_distinct("store_id").alias("n_stores")))
-
-
-LINES_SCHEMA = ("store_id string, product_id string, date date, row_ord long, units_sold int, "
-                "batch string, month string")
-DAILY_SCHEMA = "product_id string, date date, qty_sold long, n_stores long, batch string"
-COMMITS_SCHEMA = "covers string, content string, applied long, batch string"
+    """Lines with non-null store, product and date."""
+    return lines.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull() & F.col("date").isNotNull())
 
 
-def _commits(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Markers of all committed batches, or None before the first one."""
-    # The Hadoop file system resolves the path as the readers do, with or without a scheme.
-    path = os.path.join(state_dir, "_commits")
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(COMMITS_SCHEMA).parquet(path)
+def line_store(spark: SparkSession, state_dir: str) -> CompactStore:
+    """Current lines with what an upsert of daily sales needs."""
+    return CompactStore(spark, state_dir, LINES_SCHEMA, FEED_KEY, ["row_ord"])
 
 
 def committed_content(spark: SparkSession, state_dir: str) -> dict[str, str | None]:
     """Every input batch covered by a commit, with what it held when it was last applied."""
-    commits = _commits(spark, state_dir)
-    if commits is None:
-        return {}
-    latest = commits.groupBy("covers").agg(F.max(F.struct("applied", "content")).alias("last"))
-    return {r.covers: r.last.content for r in latest.collect()}
+    return line_store(spark, state_dir).state().notes
 
 
 def committed_batches(spark: SparkSession, state_dir: str) -> set[str]:
@@ -75,45 +40,60 @@ def committed_batches(spark: SparkSession, state_dir: str) -> set[str]:
     return set(committed_content(spark, state_dir))
 
 
-def next_commit(spark: SparkSession, state_dir: str) -> int:
-    """Number of the next commit; commits are numbered in the order they are applied."""
-    commits = _commits(spark, state_dir)
-    return 1 + (0 if commits is None else commits.agg(F.max("applied")).first()[0] or 0)
+def apply_batch(spark: SparkSession, batch_lines: DataFrame, state_dir: str, tag: str,
+                covers: dict[str, str | None] | None = None) -> None:
+    """Upsert one batch of feed lines. ``covers`` names the input batches in it and what each held."""
+    store = line_store(spark, state_dir)
+    store.commit(keyed_lines(batch_lines).select(*LINE_COLUMNS), store.state().notes | (covers or {tag: None}))
 
 
-def apply_batch(spark: SparkSession, batch_lines: DataFrame, state_dir: str, tag: str,
-                covers: dict[str, str | None] | None = None) -> DataFrame:
-    """Upsert one batch of feed lines; return the product-day rows it changed.
+def merged_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Units and distinct stores per (product, date) over current lines."""
+    return (line_store(spark, state_dir).read().groupBy("product_id", "date")
+            .agg(F.coalesce(F.sum(F.col("units_sold").cast("long")), F.lit(0)).cast("long").alias("qty_sold"),
+                 F.count("store_id").alias("n_stores")))
 
-    ``covers`` names the input batches in it and what each held. Only the
-    months the batch touches are re-read from the line store; the totals of the product-days
-    it touches are recomputed from every current line and written as this
-    batch's changes.
-    """
-    lines = current_lines(keyed_lines(batch_lines)).withColumn("month", F.date_format("date", "yyyy-MM"))
-    batch_path = os.path.join(state_dir, "lines", f"batch={tag}")
-    # REBALANCE lets adaptive execution size the files of each month and split
-    # a hot month across tasks, instead of one small file per task and month.
-    lines.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(batch_path)
-    written = spark.read.schema(LINES_SCHEMA.replace("batch string, ", "")).parquet(batch_path)
-    touched = written.select("product_id", "date", "month").distinct()
-    store = spark.read.schema(LINES_SCHEMA).parquet(os.path.join(state_dir, "lines"))
-    months = [r.month for r in touched.select("month").distinct().collect()]  # bounded by the calendar
-    relevant = store.where(F.col("month").isin(months)).join(touched, ["product_id", "date", "month"], "left_semi")
-    changed = product_day_totals(relevant.select(*LINE_COLUMNS))
-    changed.write.mode("overwrite").parquet(os.path.join(state_dir, "daily", f"batch={tag}"))
-    number = next_commit(spark, state_dir)
-    marks = [(name, content, number) for name, content in (covers or {tag: None}).items()]
-    (spark.createDataFrame(marks, "covers string, content string, applied long")
-     .write.mode("overwrite").parquet(os.path.join(state_dir, "_commits", f"batch={tag}")))
-    return spark.read.schema(DAILY_SCHEMA.replace(", batch string", "")).parquet(
-        os.path.join(state_dir, "daily", f"batch={tag}"))
 
+def feed_store(spark: SparkSession, state_dir: str) -> CompactStore:
+    """Current lines with all their columns; its notes hold the change log by arrival day."""
+    return CompactStore(spark, state_dir, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA), FEED_KEY, ["row_ord"])
 
-def merged_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Per (product_id, date), the totals written by the commit that was applied last."""
-    order = _commits(spark, state_dir).groupBy("batch").agg(F.max("applied").alias("applied"))
-    changes = spark.read.schema(DAILY_SCHEMA).parquet(os.path.join(state_dir, "daily")).join(order, "batch")
-    latest = changes.groupBy("product_id", "date").agg(
-        F.max_by(F.struct("qty_sold", "n_stores"), F.col("applied")).alias("t"))
-    return latest.select("product_id", "date", "t.qty_sold", "t.n_stores")
+
+def log_changes(store: CompactStore, lines: DataFrame, days: dict[dt.date, str]) -> None:
+    """Commit the lines that arrived on ``days`` (day: what it holds) and log what each day changed.
+
+    Per store, product and day of sale, the best line of each arrival day is
+    compared with the best one before it, which the store or an earlier day
+    has. Lines that turn up for a day already logged add to its entry.
+    """
+    keyed = keyed_lines(lines).withColumn("arrived", F.to_date("received_at"))
+    columns = [f.name for f in FEED_SCHEMA]
+    per_day = keyed.groupBy(*FEED_KEY, "arrived").agg(F.max_by(F.struct(*columns), F.col("row_ord")).alias("line"))
+    first, last = keyed.agg(F.min("date"), F.max("date")).first()  # bounds that the scan of the store can use
+    stored = store.read().where(F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    stored = stored.join(per_day.select(*FEED_KEY).distinct(), FEED_KEY, "left_semi")
+    both = per_day.unionByName(stored.select(*FEED_KEY, F.lit(None).cast("date").alias("arrived"), F.struct(*columns).alias("line")))
+    # A store reports a product and day once, and corrects it a few times at most.
+    before = Window.partitionBy(*FEED_KEY).orderBy(F.asc_nulls_first("arrived")).rowsBetween(Window.unboundedPreceding, -1)
+    compared = both.withColumn("old", F.max(F.struct("line.row_ord", "line.units_sold")).over(before)).where("arrived is not null")
+    changed = compared.where(F.col("old").isNull() | (F.col("line.row_ord") > F.col("old.row_ord"))).checkpoint()
+    units = [F.coalesce(F.col(c).cast("long"), F.lit(0)) for c in ("line.units_sold", "old.units_sold")]
+    found = {r.arrived: r for r in changed.groupBy("arrived").agg(
+        F.count_if(F.col("old").isNull()).alias("n_new"), F.count_if(F.col("old").isNotNull()).alias("n_replaced"),
+        F.sum(units[0] - units[1]).alias("units_change"), F.min("date").alias("oldest_date")).collect()}  # one row per day
+    notes = dict(store.state().notes)
+    for day, content in days.items():
+        entry = notes.get(day.isoformat(), {"n_new": 0, "n_replaced": 0, "units_change": 0, "oldest_date": None})
+        if day in found:
+            row, oldest = found[day], entry["oldest_date"]
+            entry = {c: entry[c] + row[c] for c in ("n_new", "n_replaced", "units_change")} | {
+                "oldest_date": min(filter(None, (oldest, row.oldest_date.isoformat())))}
+        notes[day.isoformat()] = entry | {"content": content}
+    store.commit(changed.select("line.*"), notes)
+
+
+def change_log(store: CompactStore) -> DataFrame:
+    """One row per arrival day: lines that were new, lines that replaced others, and what that did to the units sold."""
+    rows = [(dt.date.fromisoformat(day), e["n_new"], e["n_replaced"], e["units_change"],
+             e["oldest_date"] and dt.date.fromisoformat(e["oldest_date"])) for day, e in store.state().notes.items()]
+    return store.spark.createDataFrame(rows, "commit_date date, n_new long, n_replaced long, units_change long, oldest_date date")

@@ -21,10 +21,10 @@ from shelfcast.sources import read_feed
 from shelfcast.sources.tables import find_table
 
 
-def batch_days(feed: DataFrame) -> dict[_dt.date, str]:
+def batch_days(feed: DataFrame, columns: list[str] = merge.LINE_COLUMNS) -> dict[_dt.date, str]:
     """Calendar days of arrival, in order, each with its line count and a checksum of its lines."""
     days = feed.groupBy(F.to_date("received_at").alias("d")).agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64(*merge.LINE_COLUMNS)).alias("x")).orderBy("d")
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64(*columns)).alias("x")).orderBy("d")
     return {r.d: f"{r.n}:{r.x}" for r in days.collect() if r.d is not None}
 
 
@@ -42,9 +42,7 @@ def merge_feed(spark: SparkSession, feed: DataFrame, state_dir: str, days_per_co
     pending = [d for d, content in days.items() if done.get(d.isoformat()) != content]
     for i in range(0, len(pending), max(1, int(days_per_commit))):
         group = pending[i:i + days_per_commit]
-        # The commit number keeps a day that is applied again from replacing stored lines.
-        tag = f"{merge.next_commit(spark, state_dir):09d}-{group[-1].isoformat()}"
-        merge.apply_batch(spark, _day_range(feed, group[0], group[-1]), state_dir, tag,
+        merge.apply_batch(spark, _day_range(feed, group[0], group[-1]), state_dir, group[-1].isoformat(),
                           covers={d.isoformat(): days[d] for d in group})
     merged_dir = os.path.join(state_dir, "merged")
     merge.merged_table(spark, state_dir).select("product_id", "date", "qty_sold").write.mode(
@@ -58,3 +56,21 @@ def incremental_feed_merge(spark: SparkSession, base_dir: str, state_dir: str |
     state_dir = state_dir or new_work_dir(spark, "feed-merge")
     feed = read_feed(spark, find_table(spark, base_dir, "store_daily"))
     return merge_feed(spark, feed, state_dir, days_per_commit)
+
+
+def log_feed(spark: SparkSession, feed: DataFrame, state_dir: str, days_per_commit: int = 92) -> DataFrame:
+    """Bring a store of current lines up to date with ``feed`` and return its change log."""
+    store = merge.feed_store(spark, state_dir)
+    done = {day: entry["content"] for day, entry in store.state().notes.items()}
+    days = batch_days(feed, feed.columns)
+    pending = [d for d, content in days.items() if done.get(d.isoformat()) != content]
+    for i in range(0, len(pending), max(1, int(days_per_commit))):
+        group = pending[i:i + days_per_commit]
+        merge.log_changes(store, _day_range(feed, group[0], group[-1]), {d: days[d] for d in group})
+    return merge.change_log(store)
+
+
+def feed_change_log(spark: SparkSession, base_dir: str, state_dir: str | None = None, days_per_commit: int = 92) -> DataFrame:
+    """What each arrival day changed in the feed's current lines, which stay in a compact store."""
+    feed = read_feed(spark, find_table(spark, base_dir, "store_daily"), all_columns=True)
+    return log_feed(spark, feed, state_dir or new_work_dir(spark, "feed-log"), days_per_commit)

@@ -64,3 +64,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that it names."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)
     return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, whatever file system it names; none if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import feed as feed_ops
 from shelfcast.operators import merge
 from shelfcast.session import new_work_dir
+from shelfcast.sources.compact_store import CompactStore
 from shelfcast.sources.tables import FEED_SCHEMA, find_table
 
 
@@ -67,24 +68,28 @@ def stream_daily_sales(spark: SparkSession, base_dir: str, state_dir: str | None
     return merge.merged_table(spark, state_dir)
 
 
+def stock_store(spark: SparkSession, state_dir: str) -> CompactStore:
+    return CompactStore(spark, os.path.join(state_dir, "stock"), "store_id string, product_id string, date date, row_ord long, inventory_level int",
+                        ["store_id", "product_id"], ["date", "row_ord"])
+
+
 def run_store_stock_stream(spark: SparkSession, source: str, state_dir: str, available_now: bool = True,
                            max_files_per_trigger: int | None = None):
     """Keep the latest stock line per (store, product) in the streaming state store.
 
     ``max_by`` over (date, row_ord) means a late line with an older date never
     replaces a newer one, while a later correction of the same date does.
-    Updated keys of each micro-batch go to ``changes/batch=<id>``.
+    Updated keys of each micro-batch go to a compact store.
     """
     rows = feed_stream(spark, source, max_files_per_trigger).where(
         F.col("date").isNotNull() & F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
         & F.col("inventory_level").isNotNull())
     latest = rows.groupBy("store_id", "product_id").agg(
         F.max_by(F.struct("date", "row_ord", "inventory_level"), F.struct("date", "row_ord")).alias("s"))
-    changes = os.path.join(state_dir, "changes")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("store_id", "product_id", "s.date", "s.row_ord", "s.inventory_level").write.mode(
-            "overwrite").parquet(os.path.join(changes, f"batch=b{batch_id:012d}"))
+        stock_store(batch.sparkSession, state_dir).commit(
+            batch.select("store_id", "product_id", "s.date", "s.row_ord", "s.inventory_level"))
 
     writer = latest.writeStream.outputMode("update").foreachBatch(publish)
     return _run(writer, os.path.join(state_dir, "_checkpoint"), available_now)
@@ -92,13 +97,7 @@ def run_store_stock_stream(spark: SparkSession, source: str, state_dir: str, ava
 
 def store_stock_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Latest known stock per (store, product) from the published changes."""
-    changes = spark.read.schema(
-        "store_id string, product_id string, date date, row_ord long, inventory_level int, batch string").parquet(
-        os.path.join(state_dir, "changes"))
-    latest = changes.groupBy("store_id", "product_id").agg(
-        F.max_by(F.struct("date", "inventory_level"), F.struct("date", "row_ord")).alias("s"))
-    return latest.select("store_id", "product_id", F.col("s.date").alias("as_of_date"),
-                         F.col("s.inventory_level").alias("inventory_level"))
+    return stock_store(spark, state_dir).read().select("store_id", "product_id", F.col("date").alias("as_of_date"), "inventory_level")
 
 
 def stream_store_stock(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
