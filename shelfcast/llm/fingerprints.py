@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.text_arrays import byte_sums, mix, range_hashes, text_slices
@@ -85,6 +85,23 @@ def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return df.mapInArrow(added, df.select("*", *[F.lit("").alias(c) for c in columns.values()]).schema)
 
 
+def compare_texts(text: Column, *others: Column) -> Column:
+    """Fingerprint of each text and of the other texts beside it, in one pass.
+
+    Returns a struct of ``fingerprint`` and ``others``, an array with the
+    ``fingerprint`` of each other text and its ``likeness`` to the first one
+    (0 to 1). Null and empty texts have empty fingerprints.
+    """
+    @F.arrow_udf("fingerprint string, others array<struct<fingerprint: string, likeness: double>>")
+    def compare(*columns: pa.Array) -> pa.Array:
+        own, *rest = map(fingerprint_column, columns)
+        beside = [[{"fingerprint": b, "likeness": likeness(a, b)} for b in row] for a, *row in zip(own, *rest)]
+        kind = pa.list_(pa.struct([("fingerprint", pa.string()), ("likeness", pa.float64())]))
+        return pa.StructArray.from_arrays([pa.array(own, pa.string()), pa.array(beside, kind)], names=["fingerprint", "others"])
+
+    return compare(text, *others)
+
+
 def add_likeness(df: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
     """``df`` with the likeness (0 to 1) of two fingerprint columns for each new column in ``pairs``."""
     df = df.drop(*pairs)

@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DIMENSIONS = 512
@@ -134,6 +134,17 @@ def lowest_usual_score(labelled: DataFrame, model: LanguageModel, share: float =
     return scores.agg(F.percentile_approx("score", share)).first()[0] or 0.0
 
 
+def language_of(model: LanguageModel, text: Column) -> Column:
+    """Struct of ``lang`` and ``score`` of each whole text. Only the text goes to Python and only these come back."""
+    @F.arrow_udf("lang string, score double")
+    def identify(column: pa.Array) -> pa.Array:
+        found = [model.predict(text.as_py()) for text in column]
+        return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
+                                          names=["lang", "score"])
+
+    return identify(text.cast("string"))
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``lang_score`` (0 to 1) of each whole text; existing ones are replaced.
 

@@ -152,7 +152,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                     [batch.column(0).take(pa.array(row)), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
                      pa.array(ids, pa.binary()), pa.array(total, pa.int64())],
                     names=[id_col, "start", "length", "ids", "doc_tokens"])
-        encoder.forget()  # the worker process lives on between tasks
 
     source = docs.select(id_col, F.col(text_col).cast("string"))
     kind = source.schema[0].dataType.simpleString()

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.text_arrays import PUNCTUATION, Words, range_hashes, words
@@ -238,6 +238,15 @@ def fit_on(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max_c
     return fit(rows.column("text").to_pylist(), rows.column("toxic").to_pylist())
 
 
+def toxicity_of(model: ToxicityModel, text: Column) -> Column:
+    """Toxicity of each whole text from 0 to 1. Only the text goes to Python and only the score comes back."""
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
+        return pa.array(score_column(model, column))
+
+    return score(text.cast("string"))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """``docs`` with the toxicity of each whole text from 0 to 1 in ``score_col`` (replaced if it exists).
 

@@ -6,7 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from shelfcast.llm.chat import format_reply_trees, read_turns, replies_in_order, read_trained_text
-from shelfcast.llm.fingerprints import add_fingerprints, containment, likeness, merge
+from shelfcast.llm.fingerprints import add_fingerprints, compare_texts, containment, likeness, merge
 from shelfcast.llm.packing import RunEncoder, pack_documents, piece_lengths, write_length_buckets
 from shelfcast.llm.pieces import PieceCoder, decode_pieces, encode_pieces
 
@@ -94,3 +94,12 @@ def test_long_conversation(spark):
     row = format_reply_trees(replies_in_order(turns)).selectExpr("formatted", "size(loss_spans) spans").collect()
     assert len(row) == 1 and row[0].spans == 75 and row[0].formatted.count("<|end|>") == 150
     assert format_reply_trees(replies_in_order(turns.limit(0))).count() == 0
+
+
+def test_texts_compared_in_one_pass(spark, odd_docs):
+    rows = odd_docs.select("text", "kept_text").withColumn("both", F.concat_ws(" ", "text", "kept_text"))
+    found = rows.select("*", compare_texts(F.col("text"), F.col("both"), F.col("kept_text")).alias("p")).collect()
+    alone = add_fingerprints(rows, {"text": "a", "both": "b", "kept_text": "c"}).collect()
+    for got, want in zip(found, alone):
+        assert got.p.fingerprint == want.a and [o.fingerprint for o in got.p.others] == [want.b, want.c]
+        assert [o.likeness for o in got.p.others] == [likeness(want.a, want.b), likeness(want.a, want.c)]
