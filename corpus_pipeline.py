@@ -14,26 +14,26 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
 from shelfcast.llm.id_filter import split_by_ids
-from shelfcast.llm.language_id import UNKNOWN, identify_language, learn_languages, lowest_usual_score
+from shelfcast.llm.language_id import UNKNOWN, language_of, learn_languages, lowest_usual_score
 from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.set_join import link_similar_documents
 from shelfcast.llm.substring_dedup import remove_repeated_passages
-from shelfcast.llm.toxicity import fit_on, score_toxicity
+from shelfcast.llm.toxicity import fit_on, toxicity_of
 from shelfcast.session import new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that a model trained on the corpus labels does not take for toxic."""
     model = fit_on(docs, queries.table(spark, base_dir, "labels"))
-    return score_toxicity(docs, model, score_col="_toxicity").where(F.col("_toxicity") < queries.TOXIC_FROM).drop("_toxicity")
+    return docs.where(toxicity_of(model, F.col("text")) < queries.TOXIC_FROM)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents written in one of the corpus languages: those without letters, or unlike every language, go."""
     model = learn_languages(docs)
     least = lowest_usual_score(docs, model)
-    known = identify_language(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", "text"), model)
-    return known.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= least)).select("_row.*")
+    found = language_of(model, F.col("text"))
+    return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= least))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
