@@ -100,16 +100,3 @@ def compare_texts(text: Column, *others: Column) -> Column:
         return pa.StructArray.from_arrays([pa.array(own, pa.string()), pa.array(beside, kind)], names=["fingerprint", "others"])
 
     return compare(text, *others)
-
-
-def add_likeness(df: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
-    """``df`` with the likeness (0 to 1) of two fingerprint columns for each new column in ``pairs``."""
-    df = df.drop(*pairs)
-
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            new = [pa.array(map(likeness, batch.column(a).to_pylist(), batch.column(b).to_pylist()), pa.float64())
-                   for a, b in pairs.values()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *pairs])
-
-    return df.mapInArrow(added, df.select("*", *[F.lit(0.0).alias(c) for c in pairs]).schema)

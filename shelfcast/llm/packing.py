@@ -48,7 +48,8 @@ class RunEncoder:
     single spaces. They are cut by string replacement, all others by a pattern.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered_runs: int = REMEMBERED_RUNS):
+        self.remembered_runs = remembered_runs
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -86,7 +87,7 @@ class RunEncoder:
         new = list(set(runs).difference(self.other))
         self.other.update(zip(new, self._encode(new)))
         ids = b"".join(map(self.other.__getitem__, runs))
-        if len(self.other) > REMEMBERED_RUNS // 8:
+        if len(self.other) > self.remembered_runs // 8:
             self.other.clear()
         return ids
 
@@ -100,15 +101,16 @@ class RunEncoder:
             return self._encode_other(text)
         self._learn(new)
         ids = b"".join(map(self.plain.__getitem__, runs))
-        if len(self.plain) > REMEMBERED_RUNS:  # frequent runs came early and stay
+        if len(self.plain) > self.remembered_runs:  # frequent runs came early and stay
             for run in new:
                 del self.plain[run]
         return ids
 
 
 @cache
-def _encoder(path: str) -> RunEncoder:
-    return RunEncoder(path)
+def _encoder(path: str, remembered_runs: int) -> RunEncoder:
+    """One for each worker process, which keeps what it has learned from task to task."""
+    return RunEncoder(path, remembered_runs)
 
 
 def piece_lengths(tokens: int, max_length: int = MAX_LENGTH) -> list[int]:
@@ -118,7 +120,7 @@ def piece_lengths(tokens: int, max_length: int = MAX_LENGTH) -> list[int]:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-                   max_length: int = MAX_LENGTH, end_id: int = END_OF_TEXT) -> DataFrame:
+                   max_length: int = MAX_LENGTH, end_id: int = END_OF_TEXT, remembered_runs: int = REMEMBERED_RUNS) -> DataFrame:
     """Encode whole documents and cut them into sequences of power-of-two length.
 
     Returns one row per sequence: ``id_col``, ``start`` (tokens of the document
@@ -128,13 +130,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 
     ``end_id`` closes every document. Null texts count as empty: one sequence
     with ``end_id`` alone. Repeated rows are packed each for itself.
+    ``remembered_runs`` trades memory of the worker processes for time.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
     end = np.array([end_id], "<u4").tobytes()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_path)
+        encoder = _encoder(tokenizer_path, remembered_runs)
         for batch in batches:
             for first, _, bounds in text_slices(batch.column(1)):
                 row, start, length, ids, total = [], [], [], [], []
