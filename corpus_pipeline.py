@@ -8,6 +8,7 @@ again, so a lost executor repeats one stage at most.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,30 @@ from shelfcast.llm.toxicity import fit_on, toxicity_of
 from shelfcast.session import new_work_dir
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _few_texts_at_a_time(stage: Stage) -> Stage:
+    """Hand 1,000 rows at a time to Python, not Spark's 10,000: texts are long, and both sides hold whole batches.
+
+    The setting stays in the session, because a stage runs only when its result is written.
+    """
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return stage(spark, docs, base_dir)
+
+    return run_stage
+
+
+@_few_texts_at_a_time
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that a model trained on the corpus labels does not take for toxic."""
     model = fit_on(docs, queries.table(spark, base_dir, "labels"))
     return docs.where(toxicity_of(model, F.col("text")) < queries.TOXIC_FROM)
 
 
+@_few_texts_at_a_time
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents written in one of the corpus languages: those without letters, or unlike every language, go."""
     model = learn_languages(docs)
@@ -36,6 +55,7 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, base_dir: str) -
     return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= least))
 
 
+@_few_texts_at_a_time
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id; those without an id come last.
 
@@ -53,6 +73,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
         alone.select(docs.columns))
 
 
+@_few_texts_at_a_time
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; texts that keep everything stay as they are."""
     cut = remove_repeated_passages(docs).where((F.col("n_removed") < F.col("n_words")) | (F.col("n_removed") == 0))
@@ -61,12 +82,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -
         "n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
+@_few_texts_at_a_time
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Training sequences of power-of-two length."""
-    return pack_documents(docs, queries.tokenizer_file("byte_bpe_50k.json"))
+    # Worker processes go on to other stages, so they keep fewer words than where packing is all they do.
+    return pack_documents(docs, queries.tokenizer_file("byte_bpe_50k.json"), remembered_runs=150_000)
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("toxicity", drop_toxic),
     ("language", drop_unknown_language),
     ("near duplicates", keep_one_of_each_group),
