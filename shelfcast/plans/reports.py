@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import analytics as an
 from shelfcast.operators import categories as cats
 from shelfcast.operators import features as feats
-from shelfcast.operators import planning
+from shelfcast.operators import change_points, planning
 from shelfcast.sources import Tables
 
 
@@ -86,3 +86,8 @@ def catalogue_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock, recent sales, trend, seasonal peak and risk of every catalogue product."""
     t = Tables(spark, base_dir)
     return planning.catalogue_health(t.product_master, t.stock_levels, t.supply_terms, t.daily_demand)
+
+
+def demand_change_points(spark: SparkSession, base_dir: str, min_days: int = 7) -> DataFrame:
+    """Dates on which each product's demand level changed, and by how much."""
+    return change_points.demand_change_points(Tables(spark, base_dir).daily_demand, min_days)
