@@ -91,3 +91,9 @@ def catalogue_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def demand_change_points(spark: SparkSession, base_dir: str, min_days: int = 7) -> DataFrame:
     """Dates on which each product's demand level changed, and by how much."""
     return change_points.demand_change_points(Tables(spark, base_dir).daily_demand, min_days)
+
+
+def purchase_budget_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All needed purchases in order of urgency, with their running cost."""
+    t = Tables(spark, base_dir)
+    return planning.purchase_budget_plan(t.product_master, t.stock_levels, t.supply_terms, t.daily_demand)

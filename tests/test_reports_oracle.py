@@ -17,6 +17,7 @@ QUERIES = {
     "safety_stock": reports.safety_stock,
     "reorder_quantity": reports.reorder_quantity,
     "catalogue_health_report": reports.catalogue_health_report,
+    "purchase_budget_plan": reports.purchase_budget_plan,
 }
 
 
@@ -75,3 +76,8 @@ def test_catalogue_health_combines_reports(spark, sf_dir):
         k = risk.get(pid)
         assert row.risk == (k.risk if k else None)
         assert row.lead_time_days == (k.lead_time_days if k else None)
+
+
+def test_running_cost_over_several_blocks(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr("shelfcast.operators.planning.PLAN_BLOCK", 7)
+    assert_same(reports.purchase_budget_plan(spark, sf_dir), reference_sql("purchase_budget_plan"), sf_dir)
