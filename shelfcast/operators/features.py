@@ -165,3 +165,19 @@ def encoder_table(mapping: DataFrame) -> DataFrame:
                     F.transform("_pairs", lambda p: p["label"]).alias("classes"),
                     F.map_from_entries(F.transform("_pairs", lambda p: F.struct(p["label"], p["code"]))).alias(
                         "mapping")))
+
+
+def next_day_features(daily: DataFrame) -> DataFrame:
+    """Lags and rolling statistics of each product's next day, from one row per product and day (``qty_sold``).
+
+    They equal what ``with_lags`` and ``with_rolling`` give a row added after the last one.
+    """
+    latest_first = Window.partitionBy("product_id").orderBy(F.desc("date"))
+    rows = daily.withColumn("back", F.row_number().over(latest_first))
+    recent = F.when(F.col("back") <= ROLLING_ROWS, F.col("qty_sold").cast("double"))
+    enough = F.count(F.lit(1)) >= ROLLING_MIN_ROWS
+    return rows.groupBy("product_id").agg(
+        F.max("date").alias("last_date"), F.count(F.lit(1)).alias("n_days"),
+        F.max(F.when(F.col("back") == LAG_SHORT, F.col("qty_sold"))).cast("double").alias("lag_1_week"),
+        F.max(F.when(F.col("back") == LAG_LONG, F.col("qty_sold"))).cast("double").alias("lag_4_week"),
+        F.when(enough, F.avg(recent)).alias("rolling_avg_4w"), F.when(enough, F.stddev_samp(recent)).alias("rolling_std_4w"))

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators import features as feature_ops
 from shelfcast.operators import feed as feed_ops
 from shelfcast.operators import merge
 from shelfcast.session import new_work_dir
@@ -68,6 +69,38 @@ def stream_daily_sales(spark: SparkSession, base_dir: str, state_dir: str | None
     return merge.merged_table(spark, state_dir)
 
 
+def feature_store(spark: SparkSession, state_dir: str) -> CompactStore:
+    """The features last published for each product."""
+    schema = ("product_id string, last_date date, n_days long, lag_1_week double, lag_4_week double, "
+              "rolling_avg_4w double, rolling_std_4w double, batch long")
+    return CompactStore(spark, os.path.join(state_dir, "features"), schema, ["product_id"], ["batch"])
+
+
+def run_next_day_features_stream(spark: SparkSession, source: str, state_dir: str, available_now: bool = True,
+                                 max_files_per_trigger: int | None = None):
+    """Publish new features of every product that a micro-batch has lines of.
+
+    The lines go to the daily sales state first, so late lines and corrections
+    count wherever they fall. A replayed micro-batch publishes the same features.
+    """
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        merge.apply_batch(session, batch, state_dir, f"b{batch_id:012d}")
+        touched = merge.keyed_lines(batch).select("product_id").distinct()
+        daily = merge.merged_table(session, state_dir).join(touched, "product_id", "left_semi")
+        feature_store(session, state_dir).commit(feature_ops.next_day_features(daily).withColumn("batch", F.lit(batch_id).cast("long")))
+
+    lines = feed_stream(spark, source, max_files_per_trigger).select(*merge.LINE_COLUMNS)
+    return _run(lines.writeStream.foreachBatch(refresh), os.path.join(state_dir, "_checkpoint"), available_now)
+
+
+def stream_next_day_features(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Demand features of each product's next day, kept up to date from the streamed feed."""
+    state_dir = state_dir or new_work_dir(spark, "next-day-features-stream")
+    run_next_day_features_stream(spark, find_table(spark, base_dir, "store_daily"), state_dir)
+    return feature_store(spark, state_dir).read().drop("batch")
+
+
 def stock_store(spark: SparkSession, state_dir: str) -> CompactStore:
     return CompactStore(spark, os.path.join(state_dir, "stock"), "store_id string, product_id string, date date, row_ord long, inventory_level int",
                         ["store_id", "product_id"], ["date", "row_ord"])

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import merge
+from shelfcast.operators.features import next_day_features
 from shelfcast.plans import incremental
 from shelfcast.plans.oracle import reference_sql
 from shelfcast.sources import read_feed
@@ -129,3 +130,25 @@ def test_merge_applies_late_lines_of_old_days(spark, tmp_path):
     assert total(first, same_day) == [12]
     assert total(first, same_day, earlier_day) == [16]
     assert total(first, same_day, earlier_day) == [16]
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_stream_next_day_features(spark, request, tmp_path, which):
+    base = request.getfixturevalue(which)
+    df = feed_streams.stream_next_day_features(spark, base, state_dir=str(tmp_path / "s"))
+    assert_same(df, reference_sql("stream_next_day_features"), base)
+
+
+def test_next_day_features_after_a_restart(spark, odd_dir, tmp_path):
+    src, state = tmp_path / "incoming", str(tmp_path / "state")
+    for i, part in enumerate(_feed(spark, odd_dir).randomSplit([1.0, 1.0, 0.02], seed=5)):
+        part.coalesce(1).write.parquet(str(src / f"delivery={i}"))
+        feed_streams.run_next_day_features_stream(spark, str(src), state)
+    assert_same(feed_streams.feature_store(spark, state).read().drop("batch"), reference_sql("stream_next_day_features"), odd_dir)
+
+
+def test_next_day_features_of_a_plain_series(spark):
+    rows = [("P", dt.date(2024, 1, 1) + dt.timedelta(2 * i), i + 1) for i in range(30)] + [("Q", dt.date(2024, 1, 1), 5)]
+    got = {r.product_id: r for r in next_day_features(spark.createDataFrame(rows, "product_id string, date date, qty_sold long")).collect()}
+    assert (got["P"].lag_1_week, got["P"].lag_4_week, got["P"].rolling_avg_4w, round(got["P"].rolling_std_4w, 4)) == (24, 3, 16.5, 8.226)
+    assert got["Q"].n_days == 1 and got["Q"].lag_1_week is None and got["Q"].rolling_avg_4w is None
