@@ -3,8 +3,9 @@
 Three steps narrow the comparisons without losing a link:
 
 1. Tokens. Two sets that are similar enough differ in at most d shingles. When
-   the shingles are dealt into d + 1 parts by hash, some part is therefore
-   equal in both. Documents that share a part are put into one family.
+   the shingles are dealt into more than d parts by hash, all but d parts are
+   therefore equal in both. Sets with fewer parts in common with all others
+   together have no partner; the rest form families over the parts they share.
 2. Token-group matrix. Inside a family, similar documents form small groups,
    and each group's token union is stored. The tokens that a document shares
    with a union bound its overlap with every member.
@@ -77,30 +78,55 @@ def _levels(percent: int, largest: int) -> np.ndarray:
     return np.array([*bounds, bounds[-1] * 100 // percent + 1, bounds[-1] ** 2 + 2])
 
 
-def _part_keys(starts: np.ndarray, hashes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(set index, key of one part) for the parts of every set, at both levels where it meets similar sets."""
+def _spare_share(percent: int) -> float:
+    """Parts beyond the largest difference, as a share of it, so that hardly any set has as many empty parts."""
+    p = percent / 100
+    least = p * p * (1 + p) / (2 * (1 - p)) if percent < 100 else np.inf  # shingles per difference in the smallest set
+    shares = np.arange(0, 1, 0.02)
+    enough = shares >= 2 * (1 + shares) * np.exp(-least / (1 + shares))
+    return float(shares[enough.argmax()]) if enough.any() else 0.0
+
+
+def _part_keys(starts: np.ndarray, hashes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(set index, key of one part) for the parts of every set, at both levels where it meets similar sets.
+
+    Similar sets differ in at most d shingles, so all but d parts are equal. A
+    set with fewer empty parts than that shares parts with shingles in them and
+    needs no key for its empty ones; the others get those keys too. The third
+    array holds, for even and odd levels, how many keys a set has in common with
+    any similar one at least. A key is odd at odd levels.
+    """
     sizes = np.diff(starts)
+    least = np.ones((2, len(sizes)), np.int64)
     if not len(hashes):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), least
     bounds = _levels(percent, int(sizes.max()))
     classes = np.searchsorted(bounds, sizes, "right") - 1
     owner = np.repeat(np.arange(len(sizes)), sizes)
     mixed = mix(hashes + np.uint64(1))
+    share = _spare_share(percent)
     found = []
     for step in (0, 1):
         level = classes + step
         largest = bounds[np.minimum(level + 1, len(bounds) - 1)] - 1
-        parts = np.where(sizes > 0, 2 * largest * (100 - percent) // (100 + percent) + 1, 0)
+        differ = 2 * largest * (100 - percent) // (100 + percent)
+        parts = np.where(sizes > 0, differ + 1 + np.ceil(share * differ).astype(np.int64), 0)
         offsets = np.concatenate([[0], np.cumsum(parts)])
         part = (((hashes >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
         slot = offsets[owner] + part  # rises with the position, because a set's hashes are sorted
-        sums = np.zeros(offsets[-1], np.uint64)
+        sums, filled = np.zeros(offsets[-1], np.uint64), np.zeros(offsets[-1], bool)
         begin = runs(slot)[:-1]
         sums[slot[begin]] = np.add.reduceat(mixed, begin)
+        filled[slot[begin]] = True
         of = np.repeat(np.arange(len(sizes)), parts)
+        empty = parts - np.bincount(of[filled], minlength=len(sizes))
         number = np.arange(offsets[-1]) - offsets[of]
-        found.append((of, mix(sums + mix((level[of] * 1_000_003 + number).astype(np.uint64) + np.uint64(7)))))
-    return tuple(map(np.concatenate, zip(*found)))
+        keys = mix(sums + mix((level[of] * 1_000_003 + number).astype(np.uint64) + np.uint64(7)))
+        keys = keys & ~np.uint64(1) | (level[of] & 1).astype(np.uint64)
+        needed = filled | (empty >= parts - differ)[of]
+        found.append((of[needed], keys[needed]))
+        least[level & 1, np.arange(len(sizes))] = np.maximum(parts - differ - empty, 1)
+    return *map(np.concatenate, zip(*found)), least
 
 
 def _describe(size: int, percent: int):
@@ -108,24 +134,43 @@ def _describe(size: int, percent: int):
         for batch in batches:
             ids = batch.column("_doc")
             for row, starts, hashes in shingle_sets(batch.column("_text"), size):
-                count = len(starts) - 1
-                of, keys = _part_keys(starts, hashes, percent)
-                order = np.argsort(of, kind="stable")
-                bounds = np.searchsorted(of[order], np.arange(count + 1)).astype(np.int32)
+                _, _, least = _part_keys(starts, hashes, percent)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(row, count), pa.array(np.diff(starts)), pa.array(_set_keys(starts, hashes)),
-                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys[order].view(np.int64)))],
-                    names=["_doc", "n_shingles", "set_key", "parts"])
+                    [ids.slice(row, len(starts) - 1), pa.array(np.diff(starts)), pa.array(_set_keys(starts, hashes)),
+                     *map(pa.array, least)], names=["_doc", "n_shingles", "set_key", "least_even", "least_odd"])
     return sets
 
 
-def _parts_of_sets(batches: Iterator[pa.RecordBatch]):
-    for batch in batches:
-        parts = batch.column("parts")
-        sets = batch.column("set_key").to_numpy()
-        lengths = np.diff(parts.offsets.to_numpy())
-        keys = parts.flatten().to_numpy().view(np.uint64)
-        yield keys, np.repeat(sets, lengths), np.zeros(len(keys), np.int64)
+def _parts_of_texts(size: int, percent: int):
+    """Part keys with their set, made from the texts: all keys of a corpus would need more room than its texts."""
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        passed = np.zeros(0, np.int64)  # a task passes equal sets once
+        for batch in batches:
+            for _, starts, hashes in shingle_sets(batch.column("_text"), size):
+                sets = _set_keys(starts, hashes)
+                distinct, first = np.unique(sets, return_index=True)
+                new = np.zeros(len(sets), bool)
+                new[first[~np.isin(distinct, passed)]] = True
+                passed = np.union1d(passed, distinct)
+                of, keys, _ = _part_keys(starts, hashes, percent)
+                keys, of = keys[new[of]], of[new[of]]
+                yield keys, sets[of], np.zeros(len(keys), np.int64)
+    return parts
+
+
+def _families(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """(node, root) over the set keys that may be similar: those with enough parts that other sets have too."""
+    shared = rows_seen_earlier(texts.select("_text"), _parts_of_texts(size, percent)).select("key", "doc", "first").checkpoint()
+    owners = shared.select("key", F.explode(F.array("doc", "first")).alias("set_key")).distinct()
+    odd = F.col("key").bitwiseAND(F.lit(1)) == 1
+    counts = owners.groupBy("set_key").agg(F.count_if(~odd).alias("even"), F.count_if(odd).alias("odd"))
+    enough = (counts.join(sets.select("set_key", "least_even", "least_odd").distinct(), "set_key")
+              .select("set_key", (F.col("even") >= F.col("least_even")).alias("even"),
+                      (F.col("odd") >= F.col("least_odd")).alias("odd")).where("even or odd"))
+    owners = owners.join(enough, "set_key").where(F.when(odd, F.col("odd")).otherwise(F.col("even"))).select("key", "set_key")
+    owners = owners.checkpoint()
+    first = owners.groupBy("key").agg(F.min("set_key").alias("first"), F.count("*").alias("sets")).where("sets > 1")
+    return connected_components(owners.join(first, "key").select(F.col("set_key").alias("a"), F.col("first").alias("b")))
 
 
 def _linked(starts: np.ndarray, hashes: np.ndarray, percent: int) -> np.ndarray:
@@ -215,10 +260,9 @@ def link_similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.select(F.col(id_col).cast("long").alias("_doc"), F.col(text_col).cast("string").alias("_text"))
     folder = new_work_dir(spark, "shingle-sets")
     texts.mapInArrow(_describe(shingle_words, percent),
-                     "_doc long, n_shingles long, set_key long, parts array<long>").write.parquet(folder)
+                     "_doc long, n_shingles long, set_key long, least_even long, least_odd long").write.parquet(folder)
     sets = spark.read.parquet(folder)
-    shared = rows_seen_earlier(sets.where("n_shingles > 0").select("set_key", "parts"), _parts_of_sets)
-    families = connected_components(shared.select(F.col("doc").alias("a"), F.col("first").alias("b")))
+    families = _families(texts, sets.where("n_shingles > 0"), shingle_words, percent)
     known = F.coalesce("_doc", F.lit(_NO_ID))
     classes = sets.where("n_shingles > 0").groupBy("set_key").agg(
         F.min(known).alias("_doc"), F.first("n_shingles").alias("n_shingles"))
