@@ -62,3 +62,10 @@ def test_equal_rows_and_thresholds():
     assert best_threshold(np.array([0.1, 0.2, 0.9, 0.8, 0.3]), good, 1.0) == 0.55
     assert best_threshold(np.array([0.9, 0.9, 0.9, 0.8, 0.3]), good, 1.0) == np.inf
     assert best_threshold(np.ones(2), np.array([True, True])) == np.inf
+
+
+def test_every_labelled_row_counts():
+    # Made up for the test: one row that stands for many outweighs others.
+    scores, good = np.array([0.9, 0.7, 0.6, 0.1]), np.array([False, True, False, True])
+    assert best_threshold(scores, good, 0.5, np.array([1, 1, 1, 9])) == 0.35
+    assert best_threshold(scores, good, 0.5, np.array([9, 9, 1, 1])) == 0.8
