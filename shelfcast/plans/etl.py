@@ -8,6 +8,7 @@ shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,17 +111,17 @@ def lost_sales_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine failing feed lines with the rules they break; keep the rest as clean.
 
-    One pass over the feed writes every line once, partitioned by outcome:
     ``out_dir/outcome=quarantine`` holds failing lines with ``broken_rules``,
-    ``out_dir/outcome=clean`` the others. Returns the distinct (row_ord, rule)
+    ``out_dir/outcome=clean`` the others. Each is written by a pass of its own:
+    writing both at once would sort the lines of every task. Returns the distinct (row_ord, rule)
     pairs read back from the quarantine.
     """
     out_dir = out_dir or new_work_dir(spark, "feed-validation")
     checked = feed_ops.broken_rules(_feed(spark, base_dir, all_columns=True))
-    outcome = F.when(F.size("broken_rules") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
-    (checked.withColumn("outcome", outcome)
-     .write.mode("overwrite").partitionBy("outcome").parquet(out_dir))
-    quarantined = spark.read.parquet(out_dir).where(F.col("outcome") == "quarantine")
+    fails = F.size("broken_rules") > 0
+    for outcome, lines in (("clean", checked.where(~fails)), ("quarantine", checked.where(fails))):
+        lines.write.mode("overwrite").parquet(os.path.join(out_dir, f"outcome={outcome}"))
+    quarantined = spark.read.parquet(os.path.join(out_dir, "outcome=quarantine"))
     return quarantined.select("row_ord", F.explode("broken_rules").alias("rule")).distinct()
 
 

@@ -53,3 +53,11 @@ def test_approximate_profile_within_five_percent(spark, request, which):
     assert approx.n_rows == exact.n_rows
     for c in ("n_products", "n_stores"):
         assert abs(getattr(approx, c) - getattr(exact, c)) <= 0.05 * getattr(exact, c)
+
+
+def test_validation_writes_each_outcome(spark, sf_dir, tmp_path):
+    """Each outcome is written by itself, so both folders are there even if no line has it."""
+    feed = spark.read.parquet(f"{sf_dir}/store_daily.parquet")
+    feed.limit(0).write.parquet(f"{tmp_path}/feed/store_daily.parquet")
+    assert etl.feed_validation(spark, f"{tmp_path}/feed", f"{tmp_path}/out").count() == 0
+    assert {p.name for p in (tmp_path / "out").iterdir()} == {"outcome=clean", "outcome=quarantine"}
