@@ -1,9 +1,13 @@
 """Candidate keys of the Jaccard join: similar sets always have enough of them in common."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfcast.llm.set_join import _part_keys
+from shelfcast.llm import shared_keys
+from shelfcast.llm.set_join import _describe, _families, _part_keys
 
 
 @pytest.mark.parametrize("percent", [50, 80, 90, 100])
@@ -26,3 +30,37 @@ def test_similar_sets_share_the_promised_number_of_keys(percent):
 def test_no_sets():
     of, keys, least = _part_keys(np.array([0, 0]), np.zeros(0, np.uint64), 80)
     assert len(of) == len(keys) == 0 and least.tolist() == [[1], [1]]
+
+
+def test_a_common_passage_does_not_join_families(spark):
+    common = " ".join(f"all{i}" for i in range(14))
+    texts = [f"{common} " + " ".join(f"p{pair}w{i}" for i in range(60)) + end for pair in range(40) for end in ("", " more")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "_doc long, _text string")
+    sets = rows.mapInArrow(_describe(5, 80), "_doc long, n_shingles long, set_key long, least_even long, least_odd long").checkpoint()
+    root = {r.node: r.root for r in _families(rows, sets, 5, 80).collect()}
+    key = {r._doc: r.set_key for r in sets.collect()}
+    assert all(root[key[i]] == root[key[i + 1]] for i in range(0, 80, 2))
+    assert max(Counter(root.values()).values()) == 2
+
+
+def test_packed_keys_find_every_later_document(monkeypatch):
+    monkeypatch.setattr(shared_keys, "BATCH_ROWS", 1500)
+    rng = np.random.default_rng(1)
+    key = rng.integers(0, 2**64, 20_000, dtype=np.uint64)
+    key = np.concatenate([key, key[:2000], key[:500], np.repeat(key[:1], 3000)])
+    doc, place = rng.integers(-5, 400, len(key)), rng.integers(0, 9, len(key))
+    parts = ((key[i:i + 100], doc[i:i + 100], place[i:i + 100]) for i in range(0, len(key), 100))
+    packed = pa.Table.from_batches(list(shared_keys._settle_locally(parts)))
+    packed = packed.take(pa.array(np.argsort(packed.column("part").to_numpy(), kind="stable"))).combine_chunks()
+    found = pa.Table.from_batches(list(shared_keys._settle_sorted(packed.to_batches(max_chunksize=97))))
+    rows = list(zip(key.view(np.int64).tolist(), doc.tolist(), place.tolist()))
+    earliest = {}
+    for k, d, _ in rows:
+        earliest[k] = min(d, earliest.get(k, d))
+    assert Counter(zip(*(found[c].to_pylist() for c in ("key", "doc", "place")))) == Counter(r for r in rows if r[1] > earliest[r[0]])
+
+
+def test_keys_travel_packed():
+    key = np.random.default_rng(2).integers(0, 2**64, 100_000, dtype=np.uint64)
+    packed = shared_keys._settle_locally([(key, np.arange(len(key)), np.zeros(len(key), np.int64))])
+    assert sum(len(b) for b in packed) <= 2**shared_keys.RANGE_BITS
