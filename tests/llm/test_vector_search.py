@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from shelfcast.llm import vector_search
 from shelfcast.llm.vector_search import nearest_neighbours
 
 
@@ -40,3 +41,18 @@ def test_small_leaves_do_not_shorten_the_answer(spark):
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     found = nearest_neighbours(vectors, vectors, k=20).groupBy("query_id").count().collect()
     assert len(found) == len(x) and {r["count"] for r in found} == {20}
+
+
+def test_rows_to_merge_do_not_grow_with_the_leaves_visited(spark, monkeypatch):
+    x = np.random.default_rng(3).normal(size=(5000, 32))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    merged, top = [], vector_search._top
+    monkeypatch.setattr(vector_search, "_top", lambda found, k: merged.append(found) or top(found, k))
+    monkeypatch.setattr(vector_search, "GROUP_VALUES", 2000)  # several groups of queries
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20).collect()
+    assert merged[-1].count() <= 250 * 20 * vector_search.SECTIONS
+    near = {(r.query_id, r.vec_id) for r in found}
+    score = x[::20] @ x.T
+    score[np.arange(250), np.arange(0, 5000, 20)] = -np.inf
+    exact = {(20 * q, v) for q, row in enumerate(np.argsort(-score, axis=1)[:, :20].tolist()) for v in row}
+    assert len(found) == len(near) == 5000 and len(near & exact) >= 0.9 * 5000
