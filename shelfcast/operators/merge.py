@@ -65,19 +65,23 @@ def log_changes(store: CompactStore, lines: DataFrame, days: dict[dt.date, str])
     Per store, product and day of sale, the best line of each arrival day is
     compared with the best one before it, which the store or an earlier day
     has. Lines that turn up for a day already logged add to its entry.
+    The comparison moves only keys, positions and units; whole lines go
+    straight to the store.
     """
-    keyed = keyed_lines(lines).withColumn("arrived", F.to_date("received_at"))
-    columns = [f.name for f in FEED_SCHEMA]
-    per_day = keyed.groupBy(*FEED_KEY, "arrived").agg(F.max_by(F.struct(*columns), F.col("row_ord")).alias("line"))
+    keyed = keyed_lines(lines)
     first, last = keyed.agg(F.min("date"), F.max("date")).first()  # bounds that the scan of the store can use
-    stored = store.read().where(F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-    stored = stored.join(per_day.select(*FEED_KEY).distinct(), FEED_KEY, "left_semi")
-    both = per_day.unionByName(stored.select(*FEED_KEY, F.lit(None).cast("date").alias("arrived"), F.struct(*columns).alias("line")))
+    stored = store.committed().where(F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    compact = [*FEED_KEY, "row_ord", "units_sold"]
+    both = keyed.select(*compact, F.to_date("received_at").alias("arrived")).unionByName(
+        stored.select(*compact, F.lit(None).cast("date").alias("arrived")))
+    # Dealt out once by the key, which serves the grouping and the window.
+    per_day = both.repartition(*FEED_KEY).groupBy(*FEED_KEY, "arrived").agg(
+        F.max_by("units_sold", "row_ord").alias("units_sold"), F.max("row_ord").alias("row_ord"))
     # A store reports a product and day once, and corrects it a few times at most.
     before = Window.partitionBy(*FEED_KEY).orderBy(F.asc_nulls_first("arrived")).rowsBetween(Window.unboundedPreceding, -1)
-    compared = both.withColumn("old", F.max(F.struct("line.row_ord", "line.units_sold")).over(before)).where("arrived is not null")
-    changed = compared.where(F.col("old").isNull() | (F.col("line.row_ord") > F.col("old.row_ord"))).checkpoint()
-    units = [F.coalesce(F.col(c).cast("long"), F.lit(0)) for c in ("line.units_sold", "old.units_sold")]
+    compared = per_day.withColumn("old", F.max(F.struct("row_ord", "units_sold")).over(before)).where("arrived is not null")
+    changed = compared.where(F.col("old").isNull() | (F.col("row_ord") > F.col("old.row_ord")))
+    units = [F.coalesce(F.col(c).cast("long"), F.lit(0)) for c in ("units_sold", "old.units_sold")]
     found = {r.arrived: r for r in changed.groupBy("arrived").agg(
         F.count_if(F.col("old").isNull()).alias("n_new"), F.count_if(F.col("old").isNotNull()).alias("n_replaced"),
         F.sum(units[0] - units[1]).alias("units_change"), F.min("date").alias("oldest_date")).collect()}  # one row per day
@@ -89,7 +93,7 @@ def log_changes(store: CompactStore, lines: DataFrame, days: dict[dt.date, str])
             entry = {c: entry[c] + row[c] for c in ("n_new", "n_replaced", "units_change")} | {
                 "oldest_date": min(filter(None, (oldest, row.oldest_date.isoformat())))}
         notes[day.isoformat()] = entry | {"content": content}
-    store.commit(changed.select("line.*"), notes)
+    store.commit(keyed.select(*[f.name for f in FEED_SCHEMA]), notes)
 
 
 def change_log(store: CompactStore) -> DataFrame:

@@ -1,8 +1,9 @@
 """A table of current rows that takes many small commits and stays quick to read.
 
-Every commit writes its rows as one run and never reads older ones. Once a level
-holds ``RUNS_PER_LEVEL`` runs, they are merged into one run of the next level, so
-the number of runs grows with the logarithm of the number of commits. A state
+Every commit writes its rows as they are, as one run, and never reads older ones.
+Once a level holds ``RUNS_PER_LEVEL`` runs, they are merged into one run of the
+next level, which keeps the current rows only, so the number of runs grows with
+the logarithm of the number of commits. A state
 file names the runs that count; it is written last. A commit or a merge that
 stops half-way leaves files that no state names, and the next commit goes on from
 the last state. One job writes to a store at a time.
@@ -66,25 +67,29 @@ class CompactStore:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.current(self._read(list(self.state().runs)))
+        return self.current(self.committed())
+
+    def committed(self) -> DataFrame:
+        """All rows that are still held, current or replaced: cheaper to read where only the largest ``order`` counts."""
+        return self._read(list(self.state().runs))
 
     def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
-        # Adaptive execution sizes the files: one for a small run, many for a large one.
-        self.current(rows).hint("rebalance").write.parquet(os.path.join(self.folder, "runs", name))
+        rows.write.parquet(os.path.join(self.folder, "runs", name))
         return name
 
     def commit(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Add rows, and replace the notes if given; both become visible together."""
         state = self.state()
-        state.runs[self._write(rows)] = 0
+        # Adaptive execution sizes the files: one for a small run, many for a large one.
+        state.runs[self._write(rows.hint("rebalance"))] = 0
         state.notes = state.notes if notes is None else notes
         levels = defaultdict(list)
         for run, level in state.runs.items():
             levels[level].append(run)
         level = 0
         while len(levels[level]) >= RUNS_PER_LEVEL:
-            merged = self._write(self._read(levels[level]))
+            merged = self._write(self.current(self._read(levels[level])))
             for run in levels[level]:
                 del state.runs[run]
             level += 1

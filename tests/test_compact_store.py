@@ -78,3 +78,12 @@ def test_log_does_not_depend_on_split_or_stops(spark, odd_dir, tmp_path):
     assert sorted(rows_of_spark(again)) == sorted(rows_of_spark(at_once))
     stored = merge.feed_store(spark, str(tmp_path / "days")).read()
     assert sorted(map(str, stored.collect())) == sorted(map(str, feed_ops.feed_dedupe(feed).select(stored.columns).collect()))
+
+
+def test_logging_a_commit_does_not_regroup_whole_lines(spark, odd_dir, tmp_path, monkeypatch):
+    feed = read_feed(spark, f"{odd_dir}/store_daily.parquet", all_columns=True)
+    days = dict(list(incremental.batch_days(feed, feed.columns).items())[:3])
+    store, regrouped = merge.feed_store(spark, str(tmp_path)), []
+    monkeypatch.setattr(store, "current", lambda rows: regrouped.append(rows.columns) or CompactStore.current(store, rows))
+    merge.log_changes(store, feed.where(F.to_date("received_at").isin(list(days))), days)
+    assert regrouped == [] and merge.change_log(store).count() == 3
